@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from textpulse.functions.keys import utc_timestamp
 from textpulse.operators import timeline as tl
 from textpulse.operators.enrich import enriched_posts, labelled_posts
+from textpulse.plans.common_sql import ENRICHED_POSTS_CTE, LABELLED_POSTS_CTE, with_ctes
 from textpulse.sources.posts import canonical_posts
 from textpulse.sources.tables import read_table
 
@@ -102,3 +103,38 @@ def kind_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     canon = canonical_posts(read_table(spark, data_dir, "raw_posts"), ["search_kind"])
     counts = canon.groupBy("search_kind").agg(F.count(F.lit(1)).alias("n_posts"))
     return tl.kind_titles(counts).select("search_kind", "title", "plural_title", "n_posts")
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+BUCKET_COUNTS_SQL = with_ctes(LABELLED_POSTS_CTE, """
+SELECT time_bucket(INTERVAL '8 hours', created_at, TIMESTAMP '1970-01-01') AS bucket,
+       class_label, disaster_kind, count(*) AS n_posts
+FROM lp GROUP BY ALL""")
+
+TOP_LOCATIONS_SQL = with_ctes(ENRICHED_POSTS_CTE, """
+SELECT location, n_mentions, row_number() OVER (ORDER BY n_mentions DESC, location) AS rank
+FROM (SELECT unnest(locations) AS location, count(*) AS n_mentions FROM ep GROUP BY 1)
+ORDER BY n_mentions DESC, location LIMIT 20""")
+
+TOP_LOCATIONS_PER_BUCKET_SQL = with_ctes(ENRICHED_POSTS_CTE, """,
+top AS (SELECT location FROM (SELECT unnest(locations) AS location, count(*) AS n FROM ep GROUP BY 1)
+        ORDER BY n DESC, location LIMIT 20),
+m AS (SELECT time_bucket(INTERVAL '2 hours', created_at, TIMESTAMP '1970-01-01') AS bucket, class_label,
+             unnest(locations) AS location FROM ep),
+c AS (SELECT bucket, class_label, location, count(*) AS n FROM m WHERE location IN (SELECT location FROM top)
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY bucket, class_label ORDER BY n DESC, location) AS rn FROM c)
+SELECT bucket, class_label, list_sort(list(location) FILTER (WHERE rn <= 3)) AS locations, sum(n) AS n_mentions
+FROM r GROUP BY ALL""")
+
+BOX_PLOT_STATS_SQL = with_ctes(LABELLED_POSTS_CTE, """,
+cells AS (SELECT time_bucket(INTERVAL '8 hours', created_at, TIMESTAMP '1970-01-01') AS bucket,
+                 class_label, disaster_kind, count(*) AS n_posts FROM lp GROUP BY ALL),
+q AS (SELECT disaster_kind, count(*) AS n_cells, quantile_cont(n_posts, 0.25) AS q1,
+             quantile_cont(n_posts, 0.5) AS median, quantile_cont(n_posts, 0.75) AS q3
+      FROM cells GROUP BY 1)
+SELECT q.disaster_kind, n_cells, q1, median, q3,
+       min(n_posts) FILTER (WHERE n_posts >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(n_posts) FILTER (WHERE n_posts <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE n_posts < q1 - 1.5 * (q3 - q1) OR n_posts > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM cells JOIN q USING (disaster_kind) GROUP BY ALL""")
