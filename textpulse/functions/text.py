@@ -13,6 +13,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Lower-case runs of two or more Unicode letters, digits or underscore (the default word tokens).
 WORD_TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -79,8 +80,10 @@ def remove_words(tokens: Column | str, words: Iterable[str]) -> Column:
 def with_bigrams(tokens: Column | str) -> Column:
     """Tokens followed by every adjacent pair joined by one space, in order."""
     toks = _c(tokens)
+    starts = F.when(F.size(toks) >= 2, F.sequence(F.lit(1), F.size(toks) - 1)).otherwise(
+        F.array().cast("array<int>"))
     pairs = F.transform(
-        F.sequence(F.lit(1), F.size(toks) - 1),
+        starts,
         lambda i: F.concat(F.element_at(toks, i), F.lit(" "), F.element_at(toks, i + 1)),
     )
     return F.when(F.size(toks) >= 2, F.concat(toks, pairs)).otherwise(toks)
@@ -101,7 +104,7 @@ def _fold(s: str | None) -> str | None:
     return "".join(ch for ch in unicodedata.normalize("NFD", s) if unicodedata.category(ch) != "Mn")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def strip_accents(text: pd.Series) -> pd.Series:
     """Unicode canonical decomposition with combining marks removed (Arrow-batched)."""
     return text.map(_fold, na_action="ignore")
