@@ -35,7 +35,7 @@ def work_root(spark: SparkSession) -> str:
     Uses ``spark.checkpoint.dir`` as configured for the cluster. Only when it is unset (a local
     session, as in tests) a private folder is created and registered as checkpoint folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir
     jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
@@ -43,7 +43,6 @@ def work_root(spark: SparkSession) -> str:
         return jsc_dir.get()
     local = tempfile.mkdtemp(prefix="textpulse-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
