@@ -66,7 +66,7 @@ def _key(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
     return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
 
 
-def _saved_or_fit(spark: SparkSession, name: str, data_dir: str, fit,
+def saved_or_fit(spark: SparkSession, name: str, data_dir: str, fit,
                   tables: tuple[str, ...] = ("labelled_posts",)) -> PipelineModel:
     """Load the pipeline saved under (name, input tables), or fit it with ``fit()`` and save it."""
     path = md.model_path(work_root(spark), name, _key(spark, data_dir, tables))
@@ -122,7 +122,7 @@ def text_classifier(spark: SparkSession, data_dir: str, name: str = "logistic_re
         model = md.fit_text_classifier(train, feature_stages(spark, data_dir), _estimator(name, n))
         train.unpersist()
         return model
-    return _saved_or_fit(spark, name, data_dir, fit)
+    return saved_or_fit(spark, name, data_dir, fit)
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -213,7 +213,7 @@ def binary_relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame
         stages = md.tfidf_stages(vocab, n)
         lr = md.logistic_regression(n, family="binomial").setLabelCol("label_d")
         return Pipeline(stages=[*stages, lr]).fit(train.withColumn("label_d", F.col("flag").cast("double")))
-    model = _saved_or_fit(spark, "binary_relevance", data_dir, fit)
+    model = saved_or_fit(spark, "binary_relevance", data_dir, fit)
     scored = model.transform(docs.filter(F.col("part") == "test"))
     p1 = F.element_at(md.probabilities(scored), 2)
     return scored.select("tweet_id", "flag", F.col("prediction").cast("int").alias("predicted_flag"),
@@ -277,7 +277,7 @@ def _embedding_model(spark: SparkSession, data_dir: str) -> PipelineModel:
         train, dim = _embedding_docs(spark, data_dir, "train")
         net = md.softmax_network(dim, len(mt.CLASSES), epochs=10)
         return Pipeline(stages=[net]).fit(md.with_label_index(train))
-    return _saved_or_fit(spark, "embedding_softmax", data_dir, fit, ("labelled_posts", "word_vectors"))
+    return saved_or_fit(spark, "embedding_softmax", data_dir, fit, ("labelled_posts", "word_vectors"))
 
 
 def embedding_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +389,7 @@ def stacked_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         nb = md.naive_bayes().setFeaturesCol("stacked")
         stages = [*feature_stages(spark, data_dir), onehot, asm, nb]
         return Pipeline(stages=stages).fit(md.with_label_index(train))
-    model = _saved_or_fit(spark, "stacked_naive_bayes", data_dir, fit)
+    model = saved_or_fit(spark, "stacked_naive_bayes", data_dir, fit)
     test = with_first("test").withColumnRenamed("predicted_label", "first_prediction")
     preds = md.predictions(model, test, ["tweet_id", F.col("class_label").alias("true_label"), "first_prediction"])
     return preds.select("tweet_id", "true_label", "first_prediction", "predicted_label", "probability")
