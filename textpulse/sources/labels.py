@@ -14,8 +14,8 @@ LABEL_COLUMNS = ("class_label", "confidence", "labeller", "labelled_at")
 
 
 def latest_label_key() -> Column:
-    """Smaller is more current: newest labelled_at, then smallest labeller, then class_label."""
-    return F.struct(-F.unix_micros("labelled_at"), F.col("labeller"), F.col("class_label"))
+    """Smaller is more current: newest labelled_at, then smallest labeller, class_label, confidence."""
+    return F.struct(-F.unix_micros("labelled_at"), F.col("labeller"), F.col("class_label"), F.col("confidence"))
 
 
 def current_labels(labels: DataFrame, with_count: bool = False) -> DataFrame:
