@@ -112,6 +112,6 @@ SELECT query_id, neighbour_id, distance, rank::INT AS rank FROM r WHERE rank <=
 
 DOMINANT_TOPIC_SQL = """
 WITH r AS (SELECT tweet_id, disaster_type, mixture,
-                  list_transform(mixture, lambda x: round(x, 2)) AS rm FROM doc_topics)
+                  list_transform(mixture, lambda x: round(x::DECIMAL(18, 6), 2)) AS rm FROM doc_topics)
 SELECT tweet_id, disaster_type, (list_position(rm, list_max(rm)) - 1)::INT AS topic,
-       round(mixture[list_position(rm, list_max(rm))], 4) AS contribution FROM r"""
+       round(mixture[list_position(rm, list_max(rm))]::DECIMAL(18, 6), 4)::DOUBLE AS contribution FROM r"""
