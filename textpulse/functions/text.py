@@ -80,13 +80,11 @@ def remove_words(tokens: Column | str, words: Iterable[str]) -> Column:
 def with_bigrams(tokens: Column | str) -> Column:
     """Tokens followed by every adjacent pair joined by one space, in order."""
     toks = _c(tokens)
-    starts = F.when(F.size(toks) >= 2, F.sequence(F.lit(1), F.size(toks) - 1)).otherwise(
-        F.array().cast("array<int>"))
-    pairs = F.transform(
-        starts,
-        lambda i: F.concat(F.element_at(toks, i), F.lit(" "), F.element_at(toks, i + 1)),
-    )
-    return F.when(F.size(toks) >= 2, F.concat(toks, pairs)).otherwise(toks)
+    # zip each token with its successor: the token array is evaluated a fixed number of times,
+    # not once per element as an index lookup inside the lambda would be
+    following = F.slice(toks, 2, 1 << 30)
+    pairs = F.zip_with(toks, following, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(toks, F.filter(pairs, lambda p: p.isNotNull()))
 
 
 def lemma_tokens(text: Column | str) -> Column:

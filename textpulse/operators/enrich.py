@@ -19,7 +19,9 @@ from textpulse.sources.posts import canonical_posts
 from textpulse.sources.profiles import current_profiles
 from textpulse.sources.tables import checked_lookup
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings():
+    """An empty array<string> literal."""
+    return F.array().cast("array<string>")
 
 
 def strip_ws(col):
@@ -61,7 +63,7 @@ def with_locations(posts: DataFrame, places: DataFrame, tags_col: str = "geo_tag
         F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("_locs"))
     out = posts.join(per_post, "post_id", "left").drop(tags_col)
     return out.withColumn(
-        "locations", F.coalesce(F.transform("_locs", lambda s: s["name"]), EMPTY_STRINGS)
+        "locations", F.coalesce(F.transform("_locs", lambda s: s["name"]), empty_strings())
     ).drop("_locs")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import alnum_tokens
-from textpulse.operators.enrich import EMPTY_STRINGS, strip_ws
+from textpulse.operators.enrich import empty_strings, strip_ws
 from textpulse.sources.tables import checked_lookup
 
 
@@ -33,7 +33,7 @@ def extract_locations(posts: DataFrame, places: DataFrame) -> DataFrame:
     max_n = gaz.agg(F.max("n")).first()[0] or 0
     with_text = posts.filter(F.col("text").isNotNull()).select("post_id", alnum_tokens("text").alias("tok"))
     if max_n == 0:
-        return with_text.select("post_id", EMPTY_STRINGS.alias("locations"))
+        return with_text.select("post_id", empty_strings().alias("locations"))
     grams = with_text.select(
         "post_id",
         F.explode(F.flatten(F.transform(
@@ -52,7 +52,7 @@ def extract_locations(posts: DataFrame, places: DataFrame) -> DataFrame:
         "post_id",
         F.aggregate(
             "c",
-            F.struct(F.lit(0).alias("next"), EMPTY_STRINGS.alias("out")),
+            F.struct(F.lit(0).alias("next"), empty_strings().alias("out")),
             lambda acc, m: F.when(
                 m["pos"] >= acc["next"],
                 F.struct((m["pos"] + m["n"]).alias("next"), F.concat(acc["out"], F.array(m["name"])).alias("out")),
@@ -60,7 +60,7 @@ def extract_locations(posts: DataFrame, places: DataFrame) -> DataFrame:
         )["out"].alias("found"),
     )
     return with_text.join(chosen, "post_id", "left").select(
-        "post_id", F.coalesce("found", EMPTY_STRINGS).alias("locations"))
+        "post_id", F.coalesce("found", empty_strings()).alias("locations"))
 
 
 def geocode_place_values(raw: DataFrame, places: DataFrame) -> DataFrame:
