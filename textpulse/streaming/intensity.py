@@ -18,7 +18,8 @@ from textpulse.streaming.changelog import current_rows, first_by, start_changelo
 
 def first_fetch_state(fetches: DataFrame) -> DataFrame:
     """Streaming state per post_id: the first fetch's (fetched_at, search_kind, created_at)."""
-    pick = first_by([F.col("fetched_at"), F.col("search_kind")], [F.col("created_at")]).alias("first")
+    order = [F.col("fetched_at"), F.col("search_kind"), F.col("created_at").isNull()]
+    pick = first_by(order, [F.col("created_at")]).alias("first")
     return fetches.select("post_id", "fetched_at", "search_kind", "created_at").groupBy("post_id").agg(pick)
 
 
