@@ -108,7 +108,10 @@ WITH h AS (SELECT post_id, arg_min(class_label, (-epoch_us(labelled_at), class_l
 m AS (SELECT post_id, arg_min(class_label, (-epoch_us(labelled_at), class_label)) AS predicted_label
       FROM post_labels WHERE labeller = 'model_v2' GROUP BY 1),
 p AS (SELECT true_label, predicted_label FROM h JOIN m USING (post_id)),
-c AS (SELECT DISTINCT class_label FROM labelled_posts WHERE class_label IS NOT NULL),
+c AS (SELECT unnest(['caution_and_advice', 'displaced_people_and_evacuations',
+                     'infrastructure_and_utility_damage', 'injured_or_dead_people', 'missing_or_found_people',
+                     'not_humanitarian', 'other_relevant_information', 'requests_or_urgent_needs',
+                     'rescue_volunteering_or_donation_effort', 'sympathy_and_support']) AS class_label),
 g AS (SELECT a.class_label AS true_label, b.class_label AS predicted_label FROM c a, c b),
 n AS (SELECT true_label, predicted_label, count(*) AS n FROM p GROUP BY ALL)
 SELECT g.true_label, g.predicted_label, coalesce(n.n, 0) AS n,
