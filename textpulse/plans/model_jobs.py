@@ -39,6 +39,7 @@ log = logging.getLogger(__name__)
 # Settings of the saved classifiers: estimator factory arguments by model name.
 RF_TREES, RF_DEPTH = 100, 10
 VOTE_RF_TREES = 50
+SENTENCES_PER_PARTITION = 1_000_000
 
 
 # Bumped whenever the layout or fitting of a saved pipeline changes, so older saves are not reused.
@@ -304,7 +305,10 @@ def word2vec_vectors(spark: SparkSession, data_dir: str, dim: int = 100, window:
     stop = ft.stop_set(read_table(spark, data_dir, "stop_words"))
     rows = corpus.usable_rows(_corpus(spark, data_dir)).select(ft.ngram_terms("tweet_text", stop).alias("terms")).persist()
     counts = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=md.MODEL_SEED, numPartitions=1,
+    # one training partition per million sentences: a single worker (and so a reproducible
+    # result) for corpora of that size, and no single task holding a larger corpus
+    n_parts = max(1, -(-rows.count() // SENTENCES_PER_PARTITION))
+    w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=md.MODEL_SEED, numPartitions=n_parts,
                    maxIter=1, inputCol="terms", outputCol="v", maxSentenceLength=1 << 20)
     model = w2v.fit(rows)
     vecs = model.getVectors().select(F.col("word").alias("term"), md.probabilities(
