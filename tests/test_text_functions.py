@@ -47,6 +47,7 @@ def test_post_tokens_keep_tags_and_shorten_runs(spark):
 
 
 def test_action_fields(spark):
+    # a made-up post
     text = "RT @helper_1: Please DONATE and volunteer https://a.example/x and https://b.example/y"
     df = spark.createDataFrame([(text,)], "t string")
     r = df.select(tx.action_verbs("t").alias("v"), tx.urls("t").alias("u"), tx.retweet_author("t").alias("a")).first()
