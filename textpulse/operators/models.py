@@ -23,6 +23,7 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
+    LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
@@ -104,6 +105,12 @@ def one_vs_rest(n_train: int, c: float = 1.0, max_iter: int = 500) -> OneVsRest:
     return OneVsRest(classifier=logistic_regression(n_train, c, max_iter, family="binomial"), parallelism=4)
 
 
+def linear_svm(n_train: int, c: float = 1.0, max_iter: int = 50) -> OneVsRest:
+    """One hinge-loss linear classifier per class (one-vs-rest), L2 strength as for the regression."""
+    svc = LinearSVC(maxIter=max_iter, regParam=1.0 / (c * max(n_train, 1)), standardization=False, tol=1e-4)
+    return OneVsRest(classifier=svc, parallelism=len(CLASSES))
+
+
 def random_forest(n_trees: int = 100, max_depth: int = 10) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=MODEL_SEED)
 

@@ -14,6 +14,8 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textpulse.sources.tables import work_root
+
 
 def dominant_topic(mixtures: DataFrame) -> DataFrame:
     """Topic with the largest weight rounded to 2 decimals (first on ties) and its weight to 4."""
@@ -93,8 +95,8 @@ def nearest_documents(queries: DataFrame, candidates: DataFrame, k: int = 5, per
         margin = F.lit(float(m)) / F.element_at(g_map, F.col("dt"))
         whole = F.lit(m) >= F.element_at(g_map, F.col("dt"))
         settled_ids = stat.filter(whole | ((F.col("got") >= k) & (F.col("r") <= margin))).select("query_id")
-        settled_ids = settled_ids.checkpoint(eager=True) if spark.conf.get("spark.checkpoint.dir", None) else \
-            settled_ids.cache()
+        work_root(spark)
+        settled_ids = settled_ids.checkpoint(eager=True)
         results.append(ranked.join(settled_ids, "query_id", "left_semi").select(
             "query_id", "neighbour_id", "distance", F.col("rank").cast("int").alias("rank")))
         pending = pending.join(settled_ids, "query_id", "left_anti")

@@ -112,6 +112,8 @@ def _estimator(name: str, n_train: int):
         return md.random_forest(VOTE_RF_TREES, RF_DEPTH)
     if name == "naive_bayes":
         return md.naive_bayes()
+    if name == "linear_svm":
+        return md.linear_svm(n_train)
     raise ValueError(name)
 
 
@@ -173,6 +175,23 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.predictions(model, docs, ["post_id"]).select("post_id", "predicted_label", "probability")
 
 
+def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest linear SVM on the tf-idf features; test predictions with the winning margin.
+
+    A margin classifier has no class probabilities: ``margin`` is the largest one-vs-rest raw
+    score, the one that picks the class.
+    """
+    model = text_classifier(spark, data_dir, "linear_svm")
+    test = split_docs(spark, data_dir, "test")
+    scored = model.transform(test)
+    labels = F.array(*[F.lit(c) for c in sorted(mt.CLASSES)])
+    raw = md.probabilities(scored, "rawPrediction")
+    preds = scored.select("tweet_id", F.col("class_label").alias("true_label"),
+                          F.element_at(labels, (F.col("prediction") + 1).cast("int")).alias("predicted_label"),
+                          F.array_max(raw).alias("margin"))
+    return _report("linear_svm", preds)
+
+
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-form multinomial naive Bayes: log prior per class, smoothed log likelihood per (class, term)."""
     docs = text_jobs.train_documents(spark, data_dir).persist()
