@@ -87,3 +87,20 @@ def test_topic_weights_are_distributions_and_mixtures_sum_to_one(spark, sf001):
     assert all(r["mx"] == r["n"] for r in ranks)
     mix = topic_model_jobs.infer_topic(spark, sf001).limit(200).collect()
     assert all(abs(sum(r["mixture"]) - 1) < 1e-6 and r["keywords"] for r in mix)
+
+
+def test_per_type_models_report_consistent_scores(spark, sf001):
+    rows = topic_model_jobs.fit_topics_per_type(spark, sf001).collect()
+    topics = {(r["disaster_type"], r["topic"]) for r in rows}
+    assert len(topics) == 14
+    assert all(0 < r["weight"] <= 1 and r["perplexity"] > 1 and r["log_likelihood"] < 0 for r in rows)
+    per_type = {r["disaster_type"]: (r["log_likelihood"], r["perplexity"]) for r in rows}
+    assert len(per_type) == 4
+
+
+def test_explanations_cover_the_document_tokens(spark, sf001):
+    ex = model_jobs.explain_prediction(spark, sf001, n_samples=16)
+    per_doc = ex.groupBy("tweet_id").agg(F.count("*").alias("n"), F.max("rank").alias("mx"),
+                                         F.countDistinct("predicted_label").alias("labels")).collect()
+    assert per_doc and all(r["n"] == r["mx"] and r["labels"] == 1 for r in per_doc)
+    assert all(np.isfinite(r["weight"]) for r in ex.limit(500).collect())
