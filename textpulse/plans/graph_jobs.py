@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textpulse.operators import graph
 from textpulse.operators import timeline as tl
-from textpulse.operators.enrich import enriched_posts
 from textpulse.plans.common_sql import ENRICHED_POSTS_CTE, with_ctes
-from textpulse.sources.tables import read_table
+from textpulse.plans.timeline_jobs import stored_enriched
 
 TOP_PLACES = 20
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched_posts(read_table(spark, data_dir, "raw_posts"), read_table(spark, data_dir, "post_labels"),
-                          read_table(spark, data_dir, "places"))
+    """Enriched posts, stored once: every job here reads them for the top-place list and again."""
+    return stored_enriched(spark, data_dir)
 
 
 def _edges(posts: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ and reach the driver as at most n names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from textpulse.operators import timeline as tl
 from textpulse.operators.enrich import enriched_posts, labelled_posts
 from textpulse.plans.common_sql import ENRICHED_POSTS_CTE, LABELLED_POSTS_CTE, with_ctes
 from textpulse.sources.posts import canonical_posts
-from textpulse.sources.tables import read_table
+from textpulse.sources.tables import new_output_dir, read_table, write_parquet
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,14 @@ def _enriched(spark: SparkSession, data_dir: str, with_authors: bool = False) ->
     )
 
 
+def stored_enriched(spark: SparkSession, data_dir: str, with_authors: bool = False) -> DataFrame:
+    """Enriched posts written once to the shared work folder, for jobs that read them twice (first for a
+    top-place list, then for the aggregation): built in one pass, and a lost executor reads the
+    stored copy instead of re-running the canonical-row and label shuffles."""
+    path = os.path.join(new_output_dir(spark, "enriched_posts"), "posts")
+    return write_parquet(_enriched(spark, data_dir, with_authors), path)
+
+
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled posts per 8-hour bucket, class and disaster kind."""
     return tl.bucket_counts(_labelled(spark, data_dir)).select("bucket", "class_label", "disaster_kind", "n_posts")
@@ -62,25 +72,25 @@ def top_locations_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of the 10 most mentioned places per 8-hour bucket."""
-    posts = _enriched(spark, data_dir)
+    posts = stored_enriched(spark, data_dir)
     return tl.location_timeline(posts, tl.top_location_names(posts, 10), 8)
 
 
 def category_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mentions per class of the 5 most mentioned places."""
-    posts = _enriched(spark, data_dir)
+    posts = stored_enriched(spark, data_dir)
     return tl.category_per_location(posts, tl.top_location_names(posts, 5), 1)
 
 
 def top_locations_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 2-hour bucket and class: the 3 most mentioned of the top 20 places, and all their mentions."""
-    posts = _enriched(spark, data_dir)
+    posts = stored_enriched(spark, data_dir)
     return tl.top_locations_per_bucket(posts, tl.top_location_names(posts, 20), 3, 2)
 
 
 def sample_texts_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 5 distinct texts per 2-hour bucket and class, joined to that group's top places."""
-    posts = _enriched(spark, data_dir)
+    posts = stored_enriched(spark, data_dir)
     tops = tl.top_locations_per_bucket(posts, tl.top_location_names(posts, 20), 3, 2)
     samples = tl.sample_texts_per_bucket(posts, 5, 2)
     return samples.join(tops, ["bucket", "class_label"]).select(
