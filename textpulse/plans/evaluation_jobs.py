@@ -117,3 +117,17 @@ n AS (SELECT true_label, predicted_label, count(*) AS n FROM p GROUP BY ALL)
 SELECT g.true_label, g.predicted_label, coalesce(n.n, 0) AS n,
        coalesce(n.n, 0) / greatest((SELECT count(*) FROM p), 1) AS share
 FROM g LEFT JOIN n USING (true_label, predicted_label)"""
+
+DUMMY_BASELINE_SQL = """
+WITH u AS (SELECT * FROM labelled_posts
+           WHERE tweet_text IS NOT NULL AND length(trim(tweet_text, E' \\t\\n\\r')) > 0 AND class_label IS NOT NULL),
+maj AS (SELECT class_label FROM u WHERE split = 'train' GROUP BY 1 ORDER BY count(*) DESC, class_label LIMIT 1),
+t AS (SELECT class_label AS true_label, (SELECT class_label FROM maj) AS predicted_label FROM u WHERE split = 'test'),
+per AS (SELECT label, sum(tp) AS tp, sum(n_true) AS n_true, sum(n_pred) AS n_pred FROM (
+          SELECT true_label AS label, (true_label = predicted_label)::INT AS tp, 1 AS n_true, 0 AS n_pred FROM t
+          UNION ALL SELECT predicted_label, 0, 0, 1 FROM t
+          UNION ALL SELECT class_label, 0, 0, 0 FROM maj) GROUP BY label)
+SELECT (SELECT class_label FROM maj) AS majority_class, (SELECT count(*) FROM t) AS n_test,
+       (SELECT avg(CASE WHEN true_label = predicted_label THEN 1.0 ELSE 0.0 END) FROM t) AS accuracy,
+       avg(CASE WHEN n_true + n_pred > 0 THEN 2.0 * tp / (n_true + n_pred) ELSE 0.0 END) AS f1_macro
+FROM per"""

@@ -52,3 +52,13 @@ lm AS (SELECT * FROM m WHERE location IN (SELECT location FROM top))
 SELECT a.class_label, a.location AS location_x, b.location AS location_y, count(*) AS n_pairs
 FROM lm a JOIN lm b ON a.post_id = b.post_id AND a.pos <> b.pos AND a.location > b.location
 GROUP BY ALL""")
+
+LOCATION_NODES_SQL = "WITH e AS (" + LOCATION_PAIRS_SQL + """)
+SELECT class_label, location, sum(n_pairs) AS weight, count(*) AS degree FROM (
+  SELECT class_label, location_x AS location, n_pairs FROM e
+  UNION ALL SELECT class_label, location_y AS location, n_pairs FROM e) GROUP BY ALL"""
+
+TOP_LOCATION_PAIRS_SQL = "WITH e AS (" + LOCATION_PAIRS_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY class_label ORDER BY n_pairs DESC, location_x, location_y) AS rank
+      FROM e)
+SELECT class_label, location_x, location_y, n_pairs, rank::INT AS rank FROM r WHERE rank <= 1"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from textpulse.functions.keys import utc_timestamp
 from textpulse.operators import timeline as tl
 from textpulse.operators.enrich import enriched_posts, labelled_posts
-from textpulse.plans.common_sql import ENRICHED_POSTS_CTE, LABELLED_POSTS_CTE, with_ctes
+from textpulse.plans.common_sql import CANONICAL_POSTS_CTE, ENRICHED_POSTS_CTE, LABELLED_POSTS_CTE, with_ctes
 from textpulse.sources.posts import canonical_posts
 from textpulse.sources.tables import new_output_dir, read_table, write_parquet
 
@@ -148,3 +148,43 @@ SELECT q.disaster_kind, n_cells, q1, median, q3,
        max(n_posts) FILTER (WHERE n_posts <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
        count(*) FILTER (WHERE n_posts < q1 - 1.5 * (q3 - q1) OR n_posts > q3 + 1.5 * (q3 - q1)) AS n_outliers
 FROM cells JOIN q USING (disaster_kind) GROUP BY ALL""")
+
+_CELLS = """,
+cells AS (
+  SELECT time_bucket(INTERVAL '8 hours', created_at, TIMESTAMP '1970-01-01') AS bucket, class_label, disaster_kind,
+         count(*) AS n_posts
+  FROM lp GROUP BY ALL)"""
+
+MEAN_TIMELINE_SQL = with_ctes(LABELLED_POSTS_CTE + _CELLS, """
+SELECT bucket, disaster_kind, avg(n_posts) AS mean_count, count(*) AS n_classes FROM cells GROUP BY ALL""")
+
+BUCKET_COUNT_SUMMARY_SQL = with_ctes(LABELLED_POSTS_CTE + _CELLS, """
+SELECT CASE WHEN class_label IN ('displaced_people_and_evacuations', 'injured_or_dead_people') THEN 'active'
+            ELSE 'past' END AS class_set,
+       disaster_kind, count(*) AS n_cells, min(n_posts) AS min_count, max(n_posts) AS max_count,
+       avg(n_posts) AS mean_count, stddev_samp(n_posts) AS std_count
+FROM cells
+WHERE class_label IN ('displaced_people_and_evacuations', 'injured_or_dead_people',
+                      'rescue_volunteering_or_donation_effort', 'requests_or_urgent_needs', 'sympathy_and_support')
+GROUP BY ALL""")
+
+TOP_LOCATIONS_PER_KIND_SQL = with_ctes(ENRICHED_POSTS_CTE, """,
+m AS (SELECT disaster_kind, unnest(locations) AS location FROM ep),
+c AS (SELECT disaster_kind, location, count(*) AS n_mentions FROM m GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY disaster_kind ORDER BY n_mentions DESC, location) AS rank FROM c)
+SELECT disaster_kind, location, n_mentions, rank::INT AS rank FROM r WHERE rank <= 10""")
+
+LOCATION_TIMELINE_SQL = with_ctes(ENRICHED_POSTS_CTE, """,
+m AS (SELECT created_at, unnest(locations) AS location FROM ep),
+top AS (SELECT location FROM (SELECT location, count(*) AS n FROM m GROUP BY 1) ORDER BY n DESC, location LIMIT 10)
+SELECT time_bucket(INTERVAL '8 hours', created_at, TIMESTAMP '1970-01-01') AS bucket, location, count(*) AS n_mentions
+FROM m WHERE location IN (SELECT location FROM top) GROUP BY ALL""")
+
+KIND_TITLES_SQL = with_ctes(CANONICAL_POSTS_CTE, """
+SELECT search_kind,
+       CASE search_kind WHEN 'earthquake' THEN 'Earthquake' WHEN 'fire' THEN 'Wildfire' WHEN 'flood' THEN 'Flood'
+                        WHEN 'hurricane' THEN 'Hurricane' ELSE 'Undefined' END AS title,
+       CASE search_kind WHEN 'earthquake' THEN 'Earthquakes' WHEN 'fire' THEN 'Wildfires' WHEN 'flood' THEN 'Floods'
+                        WHEN 'hurricane' THEN 'Hurricanes' ELSE 'Undefined' END AS plural_title,
+       count(*) AS n_posts
+FROM canon GROUP BY ALL""")
