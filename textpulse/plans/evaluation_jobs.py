@@ -131,3 +131,38 @@ SELECT (SELECT class_label FROM maj) AS majority_class, (SELECT count(*) FROM t)
        (SELECT avg(CASE WHEN true_label = predicted_label THEN 1.0 ELSE 0.0 END) FROM t) AS accuracy,
        avg(CASE WHEN n_true + n_pred > 0 THEN 2.0 * tp / (n_true + n_pred) ELSE 0.0 END) AS f1_macro
 FROM per"""
+
+DOWNSAMPLE_CLASSES_SQL = "WITH " + _DOCS + """,
+r AS (SELECT tweet_id, class_label,
+             row_number() OVER (PARTITION BY class_label ORDER BY md5('42:' || tweet_id::VARCHAR), tweet_id) AS pos
+      FROM docs),
+m AS (SELECT min(n) AS m FROM (SELECT class_label, count(*) AS n FROM docs GROUP BY 1))
+SELECT tweet_id, class_label FROM r WHERE pos <= (SELECT m FROM m)"""
+
+_PAIRS = """
+latest AS (
+  SELECT labeller, post_id, arg_min(class_label, (-epoch_us(labelled_at), class_label)) AS class_label
+  FROM post_labels GROUP BY ALL),
+pairs AS (
+  SELECT m.labeller, m.post_id, h.class_label AS true_label, m.class_label AS predicted_label
+  FROM latest m JOIN latest h ON h.post_id = m.post_id AND h.labeller = 'human'
+  WHERE m.labeller IN ('model_v1', 'model_v2'))"""
+
+_PER_CLASS = """
+per AS (
+  SELECT {g}, label, sum(tp) AS tp, sum(n_true) AS n_true, sum(n_pred) AS n_pred FROM (
+    SELECT {g}, true_label AS label, (true_label = predicted_label)::INT AS tp, 1 AS n_true, 0 AS n_pred FROM p
+    UNION ALL SELECT {g}, predicted_label, 0, 0, 1 FROM p) GROUP BY ALL),
+f AS (SELECT *, CASE WHEN n_true + n_pred > 0 THEN 2.0 * tp / (n_true + n_pred) ELSE 0.0 END AS f1 FROM per),
+s AS (SELECT {g}, avg(f1) AS f1_macro, sum(tp) / sum(n_true) AS accuracy, sum(n_true) AS n_pairs FROM f GROUP BY ALL)"""
+
+LABEL_AGREEMENT_F1_SQL = "WITH " + _PAIRS + ", p AS (SELECT * FROM pairs)," + _PER_CLASS.format(g="labeller") + """
+SELECT labeller, 'f1_macro' AS metric, f1_macro AS value, n_pairs FROM s
+UNION ALL SELECT labeller, 'f1_micro', accuracy, n_pairs FROM s
+UNION ALL SELECT labeller, 'accuracy', accuracy, n_pairs FROM s
+UNION ALL SELECT f.labeller, 'f1:' || f.label, f.f1, s.n_pairs FROM f JOIN s USING (labeller)"""
+
+PER_SLICE_SCORES_SQL = "WITH " + _PAIRS + """,
+canon AS (SELECT post_id, arg_min(search_kind, (fetched_at, search_kind)) AS slice FROM raw_posts GROUP BY 1),
+p AS (SELECT pairs.*, canon.slice FROM pairs JOIN canon USING (post_id)),""" + _PER_CLASS.format(g="labeller, slice") + """
+SELECT labeller, slice, n_pairs, f1_macro, accuracy FROM s"""

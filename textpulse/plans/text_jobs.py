@@ -276,3 +276,8 @@ tk AS (SELECT DISTINCT tweet_id, lower(w) AS token FROM (SELECT tweet_id, unnest
 df AS (SELECT token, count(*) AS df FROM tk GROUP BY 1)
 SELECT token, (row_number() OVER (ORDER BY token) - 1)::INT AS term_id, df FROM df
 WHERE df >= 5 AND df <= 0.2 * (SELECT count(*) FROM docs)"""
+
+
+WORD_TOKENS_SQL = r"""
+SELECT tweet_id, regexp_extract_all(lower(tweet_text), '[\p{L}\p{N}_]{2,}') AS tokens
+FROM labelled_posts WHERE tweet_text IS NOT NULL"""

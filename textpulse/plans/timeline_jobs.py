@@ -188,3 +188,21 @@ SELECT search_kind,
                         WHEN 'hurricane' THEN 'Hurricanes' ELSE 'Undefined' END AS plural_title,
        count(*) AS n_posts
 FROM canon GROUP BY ALL""")
+
+CATEGORY_PER_LOCATION_SQL = with_ctes(ENRICHED_POSTS_CTE, """,
+m AS (SELECT created_at, class_label, unnest(locations) AS location FROM ep),
+top AS (SELECT location FROM (SELECT location, count(*) AS n FROM m GROUP BY 1) ORDER BY n DESC, location LIMIT 5)
+SELECT time_bucket(INTERVAL '1 hour', created_at, TIMESTAMP '1970-01-01') AS bucket, class_label, location,
+       count(*) AS n_mentions, location || ': ' || class_label AS key
+FROM m WHERE location IN (SELECT location FROM top) GROUP BY ALL""")
+
+DISTINCT_PLACE_VALUES_SQL = with_ctes(ENRICHED_POSTS_CTE, """
+SELECT location, count(DISTINCT post_id) AS n_posts
+FROM (SELECT post_id, unnest(locations) AS location FROM ep) GROUP BY 1
+UNION ALL SELECT 'all', count(*) FROM ep""")
+
+FIRST_POSTS_IN_RANGE_SQL = with_ctes(LABELLED_POSTS_CTE, """,
+r AS (SELECT class_label, post_id, created_at, text,
+             row_number() OVER (PARTITION BY class_label ORDER BY created_at, post_id) AS position
+      FROM lp WHERE created_at BETWEEN TIMESTAMP '2026-03-04 00:00:00' AND TIMESTAMP '2026-03-05 00:00:00')
+SELECT class_label, post_id, created_at, text, position::INT AS position FROM r WHERE position <= 19""")
