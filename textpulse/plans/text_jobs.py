@@ -281,3 +281,40 @@ WHERE df >= 5 AND df <= 0.2 * (SELECT count(*) FROM docs)"""
 WORD_TOKENS_SQL = r"""
 SELECT tweet_id, regexp_extract_all(lower(tweet_text), '[\p{L}\p{N}_]{2,}') AS tokens
 FROM labelled_posts WHERE tweet_text IS NOT NULL"""
+
+RANK_FREQUENCY_SQL = r"""
+WITH t AS (SELECT unnest(regexp_split_to_array(tweet_text, '\s+')) AS token FROM labelled_posts
+           WHERE tweet_text IS NOT NULL),
+c AS (SELECT token, count(*) AS n FROM t WHERE token <> '' GROUP BY 1),
+r AS (SELECT token, row_number() OVER (ORDER BY n DESC, token) AS rank, n,
+             n / sum(n) OVER () AS share,
+             sum(n) OVER (ORDER BY n DESC, token ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               / sum(n) OVER () AS cum_share FROM c)
+SELECT token, rank, n, share, cum_share FROM r"""
+
+_STOP_TOKENS = r"""
+stop AS (SELECT list(DISTINCT lower(word)) AS s FROM stop_words),
+tk AS (SELECT tweet_id, list_filter(regexp_extract_all(lower(tweet_text), '[\p{L}\p{N}_]{2,}'),
+                                    lambda x: NOT list_contains(stop.s, x)) AS tokens
+       FROM labelled_posts JOIN stop ON true WHERE tweet_text IS NOT NULL)"""
+
+REMOVE_STOP_WORDS_SQL = "WITH " + _STOP_TOKENS + "\nSELECT tweet_id, tokens FROM tk"
+
+NGRAM_TERMS_SQL = "WITH " + _STOP_TOKENS + """
+SELECT tweet_id, list_concat(tokens, [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))]) AS terms
+FROM tk"""
+
+BAG_OF_WORDS_SQL = r"""
+WITH docs AS (SELECT tweet_id, min(tweet_text) AS t FROM labelled_posts WHERE tweet_text IS NOT NULL GROUP BY 1),
+c1 AS (SELECT tweet_id, regexp_replace(regexp_replace(regexp_replace(regexp_replace(t, '@\S*', '', 'g'),
+        'http\S*', '', 'g'), '[^a-zA-Z]', ' ', 'g'), '([a-z])([A-Z])', '\1 \2', 'g') AS c FROM docs),
+tk AS (SELECT tweet_id, lower(w) AS token FROM (SELECT tweet_id, unnest(regexp_split_to_array(c, '\s+')) AS w
+       FROM c1) WHERE length(w) > 3),
+df AS (SELECT token, count(DISTINCT tweet_id) AS df FROM tk GROUP BY 1),
+dict AS (SELECT token, (row_number() OVER (ORDER BY token) - 1)::INT AS term_id FROM df
+         WHERE df >= 5 AND df <= 0.2 * (SELECT count(*) FROM docs)),
+n AS (SELECT tweet_id, term_id, count(*) AS n FROM tk JOIN dict USING (token) GROUP BY ALL),
+per AS (SELECT tweet_id, list({'term_id': term_id, 'n': n} ORDER BY term_id) AS bow, sum(n) AS n_tokens
+        FROM n GROUP BY 1)
+SELECT docs.tweet_id, coalesce(per.bow, []) AS bow, coalesce(per.n_tokens, 0)::BIGINT AS n_tokens
+FROM docs LEFT JOIN per USING (tweet_id)"""

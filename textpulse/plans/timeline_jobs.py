@@ -206,3 +206,11 @@ r AS (SELECT class_label, post_id, created_at, text,
              row_number() OVER (PARTITION BY class_label ORDER BY created_at, post_id) AS position
       FROM lp WHERE created_at BETWEEN TIMESTAMP '2026-03-04 00:00:00' AND TIMESTAMP '2026-03-05 00:00:00')
 SELECT class_label, post_id, created_at, text, position::INT AS position FROM r WHERE position <= 19""")
+
+SAMPLE_TEXTS_PER_BUCKET_SQL = "WITH tops AS (" + TOP_LOCATIONS_PER_BUCKET_SQL + """),
+""" + ENRICHED_POSTS_CTE.strip() + """,
+d AS (SELECT DISTINCT time_bucket(INTERVAL '2 hours', created_at, TIMESTAMP '1970-01-01') AS bucket, class_label,
+             text FROM ep WHERE text IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY bucket, class_label ORDER BY md5(text)) AS rn FROM d),
+s AS (SELECT bucket, class_label, list(text ORDER BY md5(text)) AS texts FROM r WHERE rn <= 5 GROUP BY ALL)
+SELECT s.bucket, s.class_label, s.texts, tops.locations, tops.n_mentions FROM s JOIN tops USING (bucket, class_label)"""

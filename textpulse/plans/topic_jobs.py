@@ -115,3 +115,16 @@ WITH r AS (SELECT tweet_id, disaster_type, mixture,
                   list_transform(mixture, lambda x: round(x::DECIMAL(18, 6), 2)) AS rm FROM doc_topics)
 SELECT tweet_id, disaster_type, (list_position(rm, list_max(rm)) - 1)::INT AS topic,
        round(mixture[list_position(rm, list_max(rm))]::DECIMAL(18, 6), 4)::DOUBLE AS contribution FROM r"""
+
+CONFIDENT_TOPIC_ROWS_SQL = """
+SELECT tweet_id, disaster_type, (list_position(mixture, list_max(mixture)) - 1)::INT AS topic,
+       list_max(mixture) AS max_weight
+FROM doc_topics WHERE list_max(mixture) > 0.35"""
+
+REPRESENTATIVE_DOC_SQL = """
+WITH w AS (SELECT disaster_type, tweet_id, (generate_subscripts(mixture, 1) - 1)::INT AS topic,
+                  round(unnest(mixture)::DECIMAL(18, 6), 4)::DOUBLE AS weight FROM doc_topics),
+b AS (SELECT disaster_type, topic, arg_min(tweet_id, (-weight, tweet_id)) AS tweet_id, max(weight) AS weight
+      FROM w GROUP BY ALL),
+t AS (SELECT tweet_id, min(tweet_text) AS text FROM labelled_posts WHERE tweet_text IS NOT NULL GROUP BY 1)
+SELECT b.disaster_type, b.topic, b.tweet_id, b.weight, t.text FROM b LEFT JOIN t USING (tweet_id)"""
