@@ -166,3 +166,23 @@ PER_SLICE_SCORES_SQL = "WITH " + _PAIRS + """,
 canon AS (SELECT post_id, arg_min(search_kind, (fetched_at, search_kind)) AS slice FROM raw_posts GROUP BY 1),
 p AS (SELECT pairs.*, canon.slice FROM pairs JOIN canon USING (post_id)),""" + _PER_CLASS.format(g="labeller, slice") + """
 SELECT labeller, slice, n_pairs, f1_macro, accuracy FROM s"""
+
+PR_CURVE_SQL = """
+WITH latest AS (
+  SELECT labeller, post_id, arg_min(class_label, (-epoch_us(labelled_at), class_label)) AS class_label,
+         arg_min(confidence, (-epoch_us(labelled_at), class_label)) AS confidence
+  FROM post_labels WHERE labeller IN ('human', 'model_v2') GROUP BY ALL),
+p AS (SELECT h.class_label AS true_label, m.class_label AS predicted_label, m.confidence
+      FROM latest m JOIN latest h ON h.post_id = m.post_id AND h.labeller = 'human'
+      WHERE m.labeller = 'model_v2' AND m.confidence IS NOT NULL),
+pos AS (SELECT true_label AS class_label, count(*) AS pos FROM p GROUP BY 1),
+pts AS (SELECT predicted_label AS class_label, confidence AS threshold,
+              count(*) FILTER (WHERE true_label = predicted_label) AS tp_at,
+              count(*) FILTER (WHERE true_label <> predicted_label) AS fp_at
+       FROM p GROUP BY ALL),
+cum AS (SELECT class_label, threshold,
+               sum(tp_at) OVER (PARTITION BY class_label ORDER BY threshold DESC) AS tp,
+               sum(fp_at) OVER (PARTITION BY class_label ORDER BY threshold DESC) AS fp FROM pts)
+SELECT cum.class_label, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, tp / (tp + fp) AS precision,
+       CASE WHEN pos.pos > 0 THEN tp / pos.pos END AS recall
+FROM cum LEFT JOIN pos USING (class_label)"""

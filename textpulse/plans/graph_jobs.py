@@ -62,3 +62,12 @@ TOP_LOCATION_PAIRS_SQL = "WITH e AS (" + LOCATION_PAIRS_SQL + """),
 r AS (SELECT *, row_number() OVER (PARTITION BY class_label ORDER BY n_pairs DESC, location_x, location_y) AS rank
       FROM e)
 SELECT class_label, location_x, location_y, n_pairs, rank::INT AS rank FROM r WHERE rank <= 1"""
+
+POSTS_FOR_PAIR_SQL = "WITH tp AS (" + TOP_LOCATION_PAIRS_SQL + """),
+""" + ENRICHED_POSTS_CTE.strip() + """,
+hit AS (SELECT tp.class_label, tp.location_x, tp.location_y, ep.post_id, ep.text, ep.locations,
+               row_number() OVER (PARTITION BY tp.class_label, tp.location_x, tp.location_y
+                                  ORDER BY md5(ep.post_id::VARCHAR)) AS rn
+        FROM tp JOIN ep ON ep.class_label = tp.class_label
+        WHERE list_contains(ep.locations, tp.location_x) AND list_contains(ep.locations, tp.location_y))
+SELECT class_label, location_x, location_y, post_id, text, locations FROM hit WHERE rn <= 5"""

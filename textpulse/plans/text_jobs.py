@@ -318,3 +318,58 @@ per AS (SELECT tweet_id, list({'term_id': term_id, 'n': n} ORDER BY term_id) AS
         FROM n GROUP BY 1)
 SELECT docs.tweet_id, coalesce(per.bow, []) AS bow, coalesce(per.n_tokens, 0)::BIGINT AS n_tokens
 FROM docs LEFT JOIN per USING (tweet_id)"""
+
+_USABLE = r"""
+u AS (SELECT * FROM labelled_posts
+      WHERE tweet_text IS NOT NULL AND regexp_replace(tweet_text, '^\s+|\s+$', '', 'g') <> ''
+        AND class_label IS NOT NULL)"""
+
+ENCODE_TOKENS_SQL = "WITH " + _USABLE + r""",
+vocab AS (SELECT token, row_number() OVER (ORDER BY count(*) DESC, token) AS idx
+          FROM (SELECT unnest(regexp_extract_all(lower(tweet_text), '[\p{L}\p{N}_]{2,}')) AS token FROM u
+                WHERE split = 'train') GROUP BY token),
+docs AS (SELECT tweet_id, regexp_extract_all(lower(min(tweet_text)), '[\p{L}\p{N}_]{2,}') AS tok FROM u GROUP BY 1),
+pos AS (SELECT tweet_id, generate_subscripts(tok[1:50], 1) AS pos, unnest(tok[1:50]) AS token FROM docs),
+coded AS (SELECT tweet_id, list(coalesce(idx, 0)::INT ORDER BY pos) AS ids FROM pos LEFT JOIN vocab USING (token)
+          GROUP BY 1)
+SELECT docs.tweet_id, coalesce(coded.ids, []::INT[]) AS ids, len(docs.tok)::INT AS n_tokens
+FROM docs LEFT JOIN coded USING (tweet_id)"""
+
+MEAN_EMBEDDING_SQL = r"""
+WITH docs AS (SELECT tweet_id, regexp_extract_all(lower(min(tweet_text)), '[\p{L}\p{N}_]{2,}') AS tok
+              FROM labelled_posts WHERE tweet_text IS NOT NULL GROUP BY 1),
+hits AS (SELECT d.tweet_id, v.vector FROM (SELECT tweet_id, unnest(tok) AS term FROM docs) d
+         JOIN word_vectors v USING (term)),
+dims AS (SELECT tweet_id, generate_subscripts(vector, 1) AS dim, unnest(vector)::DOUBLE AS x FROM hits),
+n AS (SELECT tweet_id, count(*) AS n_known FROM hits GROUP BY 1),
+m AS (SELECT tweet_id, list(x ORDER BY dim) AS vector FROM (
+        SELECT tweet_id, dim, sum(x) AS x FROM dims GROUP BY ALL) GROUP BY 1)
+SELECT docs.tweet_id,
+       CASE WHEN n.n_known IS NULL THEN list_transform(range(32), lambda i: 0.0::DOUBLE)
+            ELSE list_transform(m.vector, lambda x: x / n.n_known) END AS vector,
+       coalesce(n.n_known, 0) AS n_known
+FROM docs LEFT JOIN n USING (tweet_id) LEFT JOIN m USING (tweet_id)"""
+
+KEYWORD_IMPORTANCE_SQL = r"""
+WITH t AS (SELECT disaster_type, unnest(regexp_extract_all(lower(tweet_text), '[\p{L}\p{N}_]{2,}')) AS token
+           FROM labelled_posts WHERE tweet_text IS NOT NULL),
+c AS (SELECT disaster_type, token, count(*) AS n FROM t GROUP BY ALL)
+SELECT k.disaster_type, k.topic, k.rank, k.term, k.weight, coalesce(c.n, 0) AS corpus_count
+FROM topic_keywords k LEFT JOIN c ON c.disaster_type = k.disaster_type AND c.token = lower(k.term)
+WHERE k.rank <= 10"""
+
+COLLOCATION_SCORES_SQL = r"""
+WITH c1 AS (SELECT regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet_text, '@\S*', '', 'g'),
+              'http\S*', '', 'g'), '[^a-zA-Z]', ' ', 'g'), '([a-z])([A-Z])', '\1 \2', 'g') AS c, row_number() OVER () AS d
+            FROM labelled_posts WHERE tweet_text IS NOT NULL),
+tk AS (SELECT d, list_transform(list_filter(regexp_split_to_array(c, '\s+'), lambda w: length(w) > 3),
+                                lambda w: lower(w)) AS t FROM c1),
+uni AS (SELECT token, count(*) AS n FROM (SELECT unnest(t) AS token FROM tk) GROUP BY 1),
+v AS (SELECT count(*) AS v FROM uni),
+pairs AS (SELECT a, b, count(*) AS n_ab FROM (
+            SELECT unnest([{'a': t[i], 'b': t[i + 1]} FOR i IN range(1, len(t))], recursive := true) FROM tk)
+          GROUP BY ALL)
+SELECT p.a AS token_a, p.b AS token_b, p.n_ab, ua.n AS n_a, ub.n AS n_b,
+       (p.n_ab - 20) * (SELECT v FROM v) / (ua.n * ub.n) AS score, p.a || '_' || p.b AS phrase
+FROM pairs p JOIN uni ua ON ua.token = p.a JOIN uni ub ON ub.token = p.b
+WHERE (p.n_ab - 20) * (SELECT v FROM v) / (ua.n * ub.n) > 10"""

@@ -128,3 +128,12 @@ b AS (SELECT disaster_type, topic, arg_min(tweet_id, (-weight, tweet_id)) AS twe
       FROM w GROUP BY ALL),
 t AS (SELECT tweet_id, min(tweet_text) AS text FROM labelled_posts WHERE tweet_text IS NOT NULL GROUP BY 1)
 SELECT b.disaster_type, b.topic, b.tweet_id, b.weight, t.text FROM b LEFT JOIN t USING (tweet_id)"""
+
+SIMILAR_TERMS_SQL = """
+WITH v AS (SELECT term, vector::DOUBLE[] AS x, sqrt(list_sum(list_transform(vector::DOUBLE[], lambda a: a * a))) AS nx
+           FROM word_vectors),
+s AS (SELECT a.term, b.term AS neighbour,
+             CASE WHEN a.nx = 0 OR b.nx = 0 THEN 0.0 ELSE list_dot_product(a.x, b.x) / (a.nx * b.nx) END AS similarity
+      FROM v a JOIN v b ON a.term <> b.term),
+r AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY similarity DESC, neighbour) AS rank FROM s)
+SELECT term, neighbour, similarity, rank::INT AS rank FROM r WHERE rank <= 10"""
