@@ -4,13 +4,14 @@ The tables are registered as views under their own names; session time zone UTC.
 composes these common table expressions into the reference query of a job.
 """
 
-# One canonical row per post: earliest fetch, smallest kind, smallest text, earliest creation (nulls last).
+# One canonical row per post: earliest fetch, smallest kind, smallest text, then known creation time and
+# language (nulls last).
 CANONICAL_POSTS_CTE = """
 canon AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY post_id
                                  ORDER BY fetched_at, search_kind, text NULLS LAST,
-                                          created_at NULLS LAST) AS rn
+                                          created_at NULLS LAST, lang NULLS LAST) AS rn
     FROM raw_posts) WHERE rn = 1)"""
 
 # Current label per post: latest labelled_at, then smallest labeller, then smallest class.

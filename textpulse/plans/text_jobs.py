@@ -192,8 +192,11 @@ def term_relevance(spark: SparkSession, data_dir: str, lam: float = 0.6) -> Data
     counts = toks.groupBy("disaster_type", "token").agg(F.count(F.lit(1)).alias("c"))
     counts = counts.withColumn("p", F.col("c") / F.sum("c").over(Window.partitionBy("disaster_type")))
     out = kw.join(counts, (kw.disaster_type == counts.disaster_type) & (F.lower(kw.term) == counts.token), "left")
-    logprob = F.log(F.col("weight"))
-    loglift = F.when(F.col("p") > 0, F.log(F.col("weight") / F.col("p")))
+    # ln(0) is minus infinity (a keyword with zero weight); Spark's log would give null
+    def ln(x):
+        return F.when(x == 0, F.lit(float("-inf"))).otherwise(F.log(x))
+    logprob = ln(F.col("weight"))
+    loglift = F.when(F.col("p") > 0, ln(F.col("weight") / F.col("p")))
     return out.select(kw.disaster_type, "topic", "term", logprob.alias("logprob"), loglift.alias("loglift"),
                       (F.lit(lam) * logprob + F.lit(1 - lam) * loglift).alias("relevance"))
 
@@ -373,3 +376,60 @@ SELECT p.a AS token_a, p.b AS token_b, p.n_ab, ua.n AS n_a, ub.n AS n_b,
        (p.n_ab - 20) * (SELECT v FROM v) / (ua.n * ub.n) AS score, p.a || '_' || p.b AS phrase
 FROM pairs p JOIN uni ua ON ua.token = p.a JOIN uni ub ON ub.token = p.b
 WHERE (p.n_ab - 20) * (SELECT v FROM v) / (ua.n * ub.n) > 10"""
+
+# Cleaned tokens of every corpus row with text, in the reference dialect (see clean_post_tokens).
+_CLEAN = r"""
+c1 AS (SELECT tweet_id, disaster_type, tweet_text,
+              regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet_text, '@\S*', '', 'g'),
+              'http\S*', '', 'g'), '[^a-zA-Z]', ' ', 'g'), '([a-z])([A-Z])', '\1 \2', 'g') AS c
+       FROM labelled_posts WHERE tweet_text IS NOT NULL),
+clean AS (SELECT tweet_id, disaster_type, tweet_text,
+                 list_transform(list_filter(regexp_split_to_array(c, '\s+'), lambda w: length(w) > 3),
+                                lambda w: lower(w)) AS tokens FROM c1)"""
+
+CLEAN_POST_TOKENS_SQL = "WITH " + _CLEAN + "\nSELECT tweet_id, tokens FROM clean"
+
+TERM_RELEVANCE_SQL = "WITH " + _CLEAN + """,
+occ AS (SELECT disaster_type, unnest(tokens) AS token FROM clean),
+tot AS (SELECT disaster_type, count(*) AS total FROM occ GROUP BY 1),
+cnt AS (SELECT disaster_type, token, count(*) AS n FROM occ GROUP BY ALL),
+k AS (SELECT k.disaster_type, k.topic, k.term, ln(k.weight) AS logprob,
+             CASE WHEN coalesce(cnt.n, 0) > 0 THEN ln(k.weight / (cnt.n / tot.total)) END AS loglift
+      FROM topic_keywords k LEFT JOIN cnt ON cnt.disaster_type = k.disaster_type AND cnt.token = lower(k.term)
+      LEFT JOIN tot ON tot.disaster_type = k.disaster_type)
+SELECT disaster_type, topic, term, logprob, loglift, 0.6 * logprob + 0.4 * loglift AS relevance FROM k"""
+
+UMASS_COHERENCE_SQL = r"""
+WITH docs AS (SELECT disaster_type, tweet_id, min(tweet_text) AS t FROM labelled_posts
+              WHERE tweet_text IS NOT NULL GROUP BY ALL),
+c1 AS (SELECT disaster_type, tweet_id,
+              regexp_replace(regexp_replace(regexp_replace(regexp_replace(t, '@\S*', '', 'g'),
+              'http\S*', '', 'g'), '[^a-zA-Z]', ' ', 'g'), '([a-z])([A-Z])', '\1 \2', 'g') AS c FROM docs),
+dw AS (SELECT DISTINCT disaster_type, tweet_id, lower(w) AS w
+       FROM (SELECT disaster_type, tweet_id, unnest(regexp_split_to_array(c, '\s+')) AS w FROM c1)
+       WHERE length(w) > 3),
+kw AS (SELECT disaster_type, topic, rank, term FROM topic_keywords WHERE rank <= 150),
+kd AS (SELECT kw.disaster_type, kw.term, dw.tweet_id FROM (SELECT DISTINCT disaster_type, term FROM kw) kw
+       JOIN dw ON dw.disaster_type = kw.disaster_type AND dw.w = kw.term),
+d1 AS (SELECT disaster_type, term, count(*) AS d FROM kd GROUP BY ALL),
+pairs AS (SELECT a.disaster_type, a.topic, a.term AS wi, b.term AS wj
+          FROM kw a JOIN kw b ON a.disaster_type = b.disaster_type AND a.topic = b.topic AND b.rank < a.rank),
+co AS (SELECT p.disaster_type, p.topic, p.wi, p.wj, count(y.tweet_id) AS dxy
+       FROM pairs p LEFT JOIN kd x ON x.disaster_type = p.disaster_type AND x.term = p.wi
+       LEFT JOIN kd y ON y.disaster_type = p.disaster_type AND y.term = p.wj AND y.tweet_id = x.tweet_id
+       GROUP BY ALL),
+s AS (SELECT co.disaster_type, co.topic, avg(ln((co.dxy + 1) / d1.d)) AS coherence
+      FROM co JOIN d1 ON d1.disaster_type = co.disaster_type AND d1.term = co.wj GROUP BY ALL),
+t AS (SELECT DISTINCT disaster_type, topic FROM kw),
+o AS (SELECT t.disaster_type, t.topic, s.coherence FROM t LEFT JOIN s USING (disaster_type, topic))
+SELECT disaster_type, topic, coherence, avg(coherence) OVER (PARTITION BY disaster_type) AS mean_coherence FROM o"""
+
+LENGTH_HISTOGRAM_SQL = """
+WITH v AS (SELECT length(tweet_text) AS v FROM labelled_posts WHERE tweet_text IS NOT NULL),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
+x AS (SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(floor((v.v - b.lo) / ((b.hi - b.lo) / 1000.0)), 999) END::INT
+               AS bin, b.lo, (b.hi - b.lo) / 1000.0 AS w FROM v JOIN b ON true)
+SELECT bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper, count(*) AS n FROM x GROUP BY bin, lo, w"""
+
+STRIP_ACCENTS_SQL = """
+SELECT tweet_id, strip_accents(tweet_text) AS folded FROM labelled_posts WHERE tweet_text IS NOT NULL"""

@@ -17,11 +17,11 @@ POST_COLUMNS = (
 
 
 def canonical_key() -> Column:
-    """Ordering key of the canonical row: earliest fetch, smallest kind, smallest text (nulls last),
-    then earliest creation time (nulls last), so copies that differ only there pick a known time."""
+    """Ordering key of the canonical row: earliest fetch, smallest kind, smallest text (nulls last);
+    copies that tie there prefer a known creation time and language (earliest / smallest)."""
     return F.struct(
         F.col("fetched_at"), F.col("search_kind"), F.col("text").isNull(), F.col("text"),
-        F.col("created_at").isNull(), F.col("created_at"),
+        F.col("created_at").isNull(), F.col("created_at"), F.col("lang").isNull(), F.col("lang"),
     )
 
 
@@ -29,7 +29,7 @@ def canonical_posts(raw: DataFrame, columns: list[str] | tuple[str, ...] | None
                     with_fetch_count: bool = False) -> DataFrame:
     """One row per post_id: the canonical row's columns (only those asked for are read)."""
     cols = [c for c in (columns or POST_COLUMNS) if c != "post_id"]
-    needed = set(cols) | {"fetched_at", "search_kind", "text", "created_at"}
+    needed = set(cols) | {"fetched_at", "search_kind", "text", "created_at", "lang"}
     payload = F.struct(*[F.col(c) for c in cols]).alias("row")
     aggs = [F.min_by(payload, canonical_key()).alias("row")]
     if with_fetch_count:
