@@ -440,3 +440,20 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Reference SQL (DuckDB) of the closed-form naive Bayes parameters, used by the tests.
+NAIVE_BAYES_MODEL_SQL = "WITH " + text_jobs.TRAIN_TERMS_CTE.strip() + r""",
+lab AS (SELECT tweet_id, min(class_label) AS class_label FROM labelled_posts
+        WHERE tweet_text IS NOT NULL AND regexp_replace(tweet_text, '^\s+|\s+$', '', 'g') <> ''
+          AND class_label IS NOT NULL GROUP BY 1),
+ld AS (SELECT tdocs.tweet_id, lab.class_label FROM tdocs JOIN lab USING (tweet_id)),
+prior AS (SELECT class_label, ln(count(*) / (SELECT count(*) FROM ld)) AS log_prior FROM ld GROUP BY 1),
+t AS (SELECT ld.class_label, tf.term, sum(tf.tf) AS t FROM tf JOIN vocab USING (term) JOIN ld USING (tweet_id)
+      GROUP BY ALL),
+tot AS (SELECT class_label, sum(t) AS total FROM t GROUP BY 1),
+v AS (SELECT count(*) AS v FROM vocab),
+grid AS (SELECT prior.class_label, prior.log_prior, vocab.term FROM prior JOIN vocab ON true)
+SELECT grid.class_label, grid.term, grid.log_prior,
+       ln((coalesce(t.t, 0) + 1) / (coalesce(tot.total, 0) + (SELECT v FROM v))) AS log_likelihood
+FROM grid LEFT JOIN t USING (class_label, term) LEFT JOIN tot USING (class_label)"""

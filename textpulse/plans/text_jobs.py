@@ -433,3 +433,22 @@ SELECT bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper, count(*) AS n FR
 
 STRIP_ACCENTS_SQL = """
 SELECT tweet_id, strip_accents(tweet_text) AS folded FROM labelled_posts WHERE tweet_text IS NOT NULL"""
+
+# Train documents and their accent-folded terms (unigrams and bigrams) of the classifier vocabulary.
+TRAIN_TERMS_CTE = r"""
+tdocs AS (SELECT tweet_id, regexp_extract_all(lower(strip_accents(min(tweet_text))), '[\p{L}\p{N}_]{2,}') AS tok
+          FROM labelled_posts WHERE split = 'train' AND tweet_text IS NOT NULL GROUP BY 1),
+terms AS (SELECT tweet_id, unnest(list_concat(tok, [tok[i] || ' ' || tok[i + 1] FOR i IN range(1, len(tok))])) AS term
+          FROM tdocs),
+tf AS (SELECT tweet_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+n AS (SELECT count(*) AS n FROM tdocs),
+stats AS (SELECT term, sum(tf) AS cf, count(*) AS df FROM tf GROUP BY 1),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY cf DESC, term) - 1)::INT AS term_index, cf, df FROM stats
+          WHERE df <= 0.9 * (SELECT n FROM n) ORDER BY cf DESC, term LIMIT 10000)"""
+
+VOCABULARY_TOP_TERMS_SQL = "WITH " + TRAIN_TERMS_CTE + "\nSELECT term, term_index, cf, df FROM vocab"
+
+TFIDF_WEIGHTS_SQL = "WITH " + TRAIN_TERMS_CTE + """,
+w AS (SELECT tf.tweet_id, tf.term, tf.tf, ln((1 + (SELECT n FROM n)) / (1 + vocab.df)) + 1 AS idf
+      FROM tf JOIN vocab USING (term))
+SELECT tweet_id, term, tf, idf, tf * idf / sqrt(sum((tf * idf) ^ 2) OVER (PARTITION BY tweet_id)) AS weight FROM w"""

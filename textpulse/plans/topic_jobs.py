@@ -137,3 +137,14 @@ s AS (SELECT a.term, b.term AS neighbour,
       FROM v a JOIN v b ON a.term <> b.term),
 r AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY similarity DESC, neighbour) AS rank FROM s)
 SELECT term, neighbour, similarity, rank::INT AS rank FROM r WHERE rank <= 10"""
+
+KNN_CLASSIFY_SQL = "WITH nn AS (" + SIMILAR_DOCUMENTS_SQL + "),\n" + _SPLIT_MIXTURES.strip() + """,
+lab AS (SELECT tweet_id, min(class_label) AS class_label FROM labelled_posts WHERE class_label IS NOT NULL
+        GROUP BY 1),
+votes AS (SELECT nn.query_id, lab.class_label, count(*) AS n_votes, sum(nn.distance) AS dist
+          FROM nn JOIN lab ON lab.tweet_id = nn.neighbour_id GROUP BY ALL),
+best AS (SELECT query_id, arg_min(class_label, (-n_votes, dist, class_label)) AS predicted_label,
+                max(n_votes) AS n_votes FROM votes GROUP BY 1)
+SELECT q.tweet_id, lab.class_label AS true_label, best.predicted_label, coalesce(best.n_votes, 0) AS n_votes
+FROM mx q LEFT JOIN best ON best.query_id = q.tweet_id LEFT JOIN lab ON lab.tweet_id = q.tweet_id
+WHERE q.split = 'test'"""
