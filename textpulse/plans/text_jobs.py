@@ -452,3 +452,16 @@ TFIDF_WEIGHTS_SQL = "WITH " + TRAIN_TERMS_CTE + """,
 w AS (SELECT tf.tweet_id, tf.term, tf.tf, ln((1 + (SELECT n FROM n)) / (1 + vocab.df)) + 1 AS idf
       FROM tf JOIN vocab USING (term))
 SELECT tweet_id, term, tf, idf, tf * idf / sqrt(sum((tf * idf) ^ 2) OVER (PARTITION BY tweet_id)) AS weight FROM w"""
+
+LEMMATIZE_TOKENS_SQL = r"""
+WITH p AS (SELECT row_number() OVER () AS rid, tweet_id, tweet_text FROM labelled_posts WHERE tweet_text IS NOT NULL),
+pieces AS (SELECT rid, generate_subscripts(sp, 1) AS pos, unnest(sp) AS piece
+           FROM (SELECT rid, regexp_split_to_array(tweet_text, '\s+') AS sp FROM p)),
+tok AS (SELECT rid, pos, regexp_replace(piece, '^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$', '', 'g') AS t FROM pieces),
+m AS (SELECT tok.rid, tok.pos, tok.t, coalesce(a.lemma, b.lemma) AS lemma, coalesce(a.pos, b.pos) AS tag
+      FROM tok LEFT JOIN lemmas a ON a.token = tok.t
+      LEFT JOIN lemmas b ON b.token = lower(tok.t)
+      WHERE tok.t <> ''),
+kept AS (SELECT rid, list(coalesce(lemma, lower(t)) ORDER BY pos) AS lemmas FROM m
+         WHERE lemma IS NULL OR tag IN ('NOUN', 'ADJ', 'VERB', 'ADV') GROUP BY 1)
+SELECT p.tweet_id, coalesce(kept.lemmas, []::VARCHAR[]) AS lemmas FROM p LEFT JOIN kept USING (rid)"""
