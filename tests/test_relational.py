@@ -95,3 +95,27 @@ def test_dedupe_and_recommendation_message(spark):
     assert msgs[0][1].startswith("aid_org and 2 others recommend you donate.")
     assert msgs[0][1].endswith("https://give.example/a")
     assert msgs[1][1] == "Please also consider donating to https://give.example/b"
+
+
+def test_collocation_scores_equal_brute_force(spark):
+    from collections import Counter
+
+    from textpulse.operators import features as ft
+
+    rnd = random.Random(11)
+    words = ["fire", "truck", "near", "river", "smoke", "alert", "rescue"]
+    docs = []
+    for _ in range(60):
+        toks = [rnd.choice(words) for _ in range(rnd.randint(0, 8))]
+        if rnd.random() < 0.5:
+            toks += ["fire", "truck"]
+        docs.append((toks,))
+    df = spark.createDataFrame(docs, "tokens array<string>")
+    got = {(r["token_a"], r["token_b"]): r["score"] for r in ft.collocation_scores(df, 3, 0.02).collect()}
+    uni = Counter(t for (toks,) in docs for t in toks)
+    pairs = Counter((a, b) for (toks,) in docs for a, b in zip(toks, toks[1:]))
+    v = len(uni)
+    want = {p: (n - 3) * v / (uni[p[0]] * uni[p[1]]) for p, n in pairs.items()}
+    want = {p: s for p, s in want.items() if s > 0.02}
+    assert want and set(got) == set(want)
+    assert all(abs(got[p] - want[p]) < 1e-9 for p in want)
