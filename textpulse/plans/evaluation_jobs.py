@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators import metrics as mt
+from textpulse.functions.keys import md5_unit_share
 from textpulse.operators import sampling as smp
 from textpulse.sources import corpus
 from textpulse.sources.labels import truth_prediction_pairs
@@ -65,6 +66,25 @@ def dummy_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(F.lit(label).alias("majority_class"), F.col("n_pairs").alias("n_test"), "accuracy", "f1_macro")
 
 
+def uniform_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floor score of a reproducible uniform guess: each test row gets the train class at position
+    (first 8 hex digits of md5('42:' || tweet_id)) mod (number of train classes), classes sorted.
+
+    Scored like the majority floor (usable test rows, repeats count). Columns: n_classes, n_test,
+    accuracy, f1_macro.
+    """
+    usable = corpus.usable_rows(read_table(spark, data_dir, "labelled_posts"))
+    classes = sorted(r[0] for r in usable.filter(F.col("split") == "train").select("class_label").distinct().collect())
+    if not classes:
+        return spark.createDataFrame([], "n_classes int, n_test bigint, accuracy double, f1_macro double")
+    pick = F.element_at(F.array(*[F.lit(c) for c in classes]),
+                        (F.pmod(md5_unit_share(smp.SEED, "tweet_id"), F.lit(len(classes))) + 1).cast("int"))
+    test = usable.filter(F.col("split") == "test").select(F.col("class_label").alias("true_label"),
+                                                           pick.alias("predicted_label"))
+    s = mt.summary_scores(test)
+    return s.select(F.lit(len(classes)).alias("n_classes"), F.col("n_pairs").alias("n_test"), "accuracy", "f1_macro")
+
+
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.labelled_documents(read_table(spark, data_dir, "labelled_posts"))
 
@@ -186,3 +206,19 @@ cum AS (SELECT class_label, threshold,
 SELECT cum.class_label, threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, tp / (tp + fp) AS precision,
        CASE WHEN pos.pos > 0 THEN tp / pos.pos END AS recall
 FROM cum LEFT JOIN pos USING (class_label)"""
+
+UNIFORM_BASELINE_SQL = """
+WITH u AS (SELECT * FROM labelled_posts
+           WHERE tweet_text IS NOT NULL AND length(trim(tweet_text, E' \\t\\n\\r')) > 0 AND class_label IS NOT NULL),
+cl AS (SELECT list(DISTINCT class_label ORDER BY class_label) AS c FROM u WHERE split = 'train'),
+t AS (SELECT u.class_label AS true_label,
+             cl.c[(('0x' || substr(md5('42:' || u.tweet_id::VARCHAR), 1, 8))::UBIGINT % len(cl.c))::INT + 1]
+               AS predicted_label
+      FROM u JOIN cl ON true WHERE u.split = 'test'),
+per AS (SELECT label, sum(tp) AS tp, sum(n_true) AS n_true, sum(n_pred) AS n_pred FROM (
+          SELECT true_label AS label, (true_label = predicted_label)::INT AS tp, 1 AS n_true, 0 AS n_pred FROM t
+          UNION ALL SELECT predicted_label, 0, 0, 1 FROM t) GROUP BY label)
+SELECT (SELECT len(c) FROM cl)::INT AS n_classes, (SELECT count(*) FROM t) AS n_test,
+       (SELECT avg(CASE WHEN true_label = predicted_label THEN 1.0 ELSE 0.0 END) FROM t) AS accuracy,
+       avg(CASE WHEN n_true + n_pred > 0 THEN 2.0 * tp / (n_true + n_pred) ELSE 0.0 END) AS f1_macro
+FROM per"""

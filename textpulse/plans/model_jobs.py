@@ -150,6 +150,17 @@ def train_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(_report("logistic_regression", _test_predictions(spark, data_dir, "logistic_regression")))
 
 
+def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test documents with their text, true class, the classifier's class and whether it is right,
+    for reading the errors by predicted class. Columns: tweet_id, tweet_text, true_label,
+    predicted_label, probability, correct."""
+    model = text_classifier(spark, data_dir, "logistic_regression")
+    test = split_docs(spark, data_dir, "test")
+    preds = md.predictions(model, test, ["tweet_id", "tweet_text", F.col("class_label").alias("true_label")])
+    return preds.select("tweet_id", "tweet_text", "true_label", "predicted_label", "probability",
+                        (F.col("true_label") == F.col("predicted_label")).alias("correct"))
+
+
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (100 trees, depth 10) on the tf-idf features; predictions on the test split."""
     return _scored(_report("random_forest", _test_predictions(spark, data_dir, "random_forest")))
