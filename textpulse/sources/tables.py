@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The fixed lookup tables of the project; they are small by contract and may be broadcast
 # after their row count has been checked against LOOKUP_ROW_LIMIT.
@@ -67,3 +68,43 @@ def checked_lookup(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> int:
     if n > limit:
         raise ValueError(f"lookup table has {n} rows, more than the broadcast bound {limit}")
     return n
+
+
+# Schema of labelled corpus files exchanged as text (one file per disaster type and split).
+LABELLED_CORPUS_SCHEMA = "tweet_id BIGINT, tweet_text STRING, class_label STRING"
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str = LABELLED_CORPUS_SCHEMA, sep: str = "\t",
+                   header: bool = True) -> DataFrame:
+    """Read tab- (or otherwise) separated text files with a header under an explicit schema.
+
+    Nothing is inferred: columns are typed by ``schema``, and values that do not parse become null
+    (the PERMISSIVE mode), so a malformed row is kept and shows up in the null checks.
+    """
+    return (spark.read.schema(schema).option("sep", sep).option("header", header)
+            .option("mode", "PERMISSIVE").option("multiLine", False).csv(path))
+
+
+def read_typed_corpus(spark: SparkSession, paths: dict[tuple[str, str], str],
+                      schema: str = LABELLED_CORPUS_SCHEMA, sep: str = "\t") -> DataFrame:
+    """Union of corpus files keyed by (disaster_type, split), each tagged with its type and split."""
+    parts = [read_delimited(spark, p, schema, sep).withColumn("disaster_type", F.lit(t)).withColumn("split", F.lit(s))
+             for (t, s), p in sorted(paths.items())]
+    if not parts:
+        raise ValueError("no corpus files given")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Write a table as separated text with a header; array and struct columns become JSON text.
+
+    White space around values is kept, so texts read back exactly; nulls are written as empty
+    fields and empty strings as quoted empty fields.
+    """
+    cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "struct", "map")
+            else F.col(f.name) for f in df.schema.fields]
+    (df.select(*cols).write.mode("errorifexists").option("sep", sep).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
