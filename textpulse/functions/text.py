@@ -50,20 +50,38 @@ def whitespace_tokens(text: Column | str) -> Column:
     return F.filter(F.split(_c(text), r"(?U)\s+"), lambda t: F.length(t) > 0)
 
 
-def clean_post_tokens(text: Column | str) -> Column:
-    """Clean a post into lower-case word tokens for topic modelling.
+def clean_post_tokens(text: Column | str, mode: str = "strict", compat: bool = False) -> Column:
+    """Clean a post into lower-case word tokens for topic modelling and classic features.
 
-    Steps: drop handles (``@`` plus the following non-space characters), drop links (``http`` plus
-    the following non-space characters), turn every character that is not an ASCII letter into a
-    space, split ``aB`` into ``a B``, split on white space, keep words longer than three
-    characters, lower-case.
+    ``strict`` (default): drop handles (``@`` plus the following non-space characters), drop links
+    (``http`` plus the following non-space characters), turn every character that is not an ASCII
+    letter into a space, split ``aB`` into ``a B``, split on white space, keep words longer than
+    three characters, lower-case.
+
+    ``camel_all``: as strict, but a space goes before every capital letter and words of three or
+    more characters are kept. ``letters``: handles are not removed (only letters survive, so a
+    handle's name stays as a word), otherwise as strict.
+
+    ``compat=True`` reproduces an older link rule that ran after letter stripping and removed
+    ``http`` plus every following character up to the next capital ``S`` or backslash.
     """
-    t = F.regexp_replace(_c(text), r"(?U)@\S*", "")
-    t = F.regexp_replace(t, r"(?U)http\S*", "")
+    if mode not in ("strict", "camel_all", "letters"):
+        raise ValueError(f"unknown cleaning mode {mode!r}")
+    t = _c(text)
+    if mode != "letters":
+        t = F.regexp_replace(t, r"(?U)@\S*", "")
+    if not compat:
+        t = F.regexp_replace(t, r"(?U)http\S*", "")
     t = F.regexp_replace(t, r"[^a-zA-Z]", " ")
-    t = F.regexp_replace(t, r"([a-z])([A-Z])", "$1 $2")
+    if compat:
+        t = F.regexp_replace(t, r"http[^\\S]*", "")
+    if mode == "camel_all":
+        t = F.regexp_replace(t, r"([A-Z])", " $1")
+    else:
+        t = F.regexp_replace(t, r"([a-z])([A-Z])", "$1 $2")
     words = F.split(t, r"\s+")
-    return F.transform(F.filter(words, lambda w: F.length(w) > 3), lambda w: F.lower(w))
+    shortest = 3 if mode == "camel_all" else 4
+    return F.transform(F.filter(words, lambda w: F.length(w) >= shortest), lambda w: F.lower(w))
 
 
 def remove_words(tokens: Column | str, words: Iterable[str]) -> Column:
