@@ -62,8 +62,11 @@ def test_windowed_retrieval_equals_naive_range_join(spark):
 def test_location_pairs_count_repeats_multiplicatively(spark):
     rows = [(1, "c1", ["B", "A", "B", "Z"]), (2, "c1", ["A", "B"]), (3, "c2", ["A"]), (4, "c2", [])]
     posts = spark.createDataFrame(rows, "post_id long, class_label string, locations array<string>")
-    got = _rows(graph.location_pairs(posts, ["A", "B"]), "class_label", "location_x", "location_y", "n_pairs")
+    edges = graph.location_pairs(posts, ["A", "B"])
+    got = _rows(edges, "class_label", "location_x", "location_y", "n_pairs")
     assert got == [("c1", "B", "A", 3)]
+    assert _rows(graph.class_subgraph(edges, "c1"), "location_x", "location_y", "n_pairs") == [("B", "A", 3)]
+    assert graph.class_subgraph(edges, "c2").count() == 0
 
 
 def test_extract_locations_longest_name_in_text_order(spark):

@@ -65,3 +65,8 @@ def posts_for_pair(posts: DataFrame, top_pairs: DataFrame, n: int = 5) -> DataFr
     picked = top_k_per_group(hits, ["class_label", "location_x", "location_y"], [F.col("_h"), F.col("post_id")], n,
                              salt_by=["post_id"])
     return picked.select("class_label", "location_x", "location_y", "post_id", "text", "locations")
+
+
+def class_subgraph(edges: DataFrame, class_label: str) -> DataFrame:
+    """The edges of one class (empty when the class has none): (location_x, location_y, n_pairs)."""
+    return edges.filter(F.col("class_label") == F.lit(class_label)).select("location_x", "location_y", "n_pairs")
