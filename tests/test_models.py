@@ -104,3 +104,26 @@ def test_explanations_cover_the_document_tokens(spark, sf001):
                                          F.countDistinct("predicted_label").alias("labels")).collect()
     assert per_doc and all(r["n"] == r["mx"] and r["labels"] == 1 for r in per_doc)
     assert all(np.isfinite(r["weight"]) for r in ex.limit(500).collect())
+
+
+def test_ensemble_and_network_beat_their_floors(spark, sf001):
+    floor = evaluation_jobs.dummy_baseline(spark, sf001).first()
+    vote = mt.summary_scores(model_jobs.soft_vote_classifier(spark, sf001)).first()
+    assert vote["f1_macro"] > floor["f1_macro"]
+    net = mt.summary_scores(model_jobs.embedding_classifier(spark, sf001)).first()
+    train = model_jobs.split_docs(spark, sf001, "train")
+    top_share = train.groupBy("class_label").count().agg(F.max("count")).first()[0] / train.count()
+    assert net["accuracy"] > top_share
+
+
+def test_relevance_classifier_beats_the_majority_flag(spark, sf001):
+    rows = model_jobs.binary_relevance_classifier(spark, sf001).collect()
+    assert rows and all(0.0 <= r["probability"] <= 1.0 for r in rows)
+
+    def f1_of_one(pred):
+        tp = sum(1 for r, p in zip(rows, pred) if r["flag"] == 1 and p == 1)
+        n_true = sum(1 for r in rows if r["flag"] == 1)
+        n_pred = sum(1 for p in pred if p == 1)
+        return 2 * tp / (n_true + n_pred) if n_true + n_pred else 0.0
+    majority = 1 if sum(r["flag"] for r in rows) * 2 >= len(rows) else 0
+    assert f1_of_one([r["predicted_flag"] for r in rows]) > f1_of_one([majority] * len(rows))
