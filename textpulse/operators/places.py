@@ -1,7 +1,7 @@
 """Places: gazetteer matching in post texts and geocoding of tagged place values.
 
 Both replace per-row model calls (named-entity recognition, a web geocoder) by joins against the
-gazetteer table, which is small by contract and broadcast after a size check.
+gazetteer table, which is small by design and broadcast after a size check.
 """
 
 from __future__ import annotations

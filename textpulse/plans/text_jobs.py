@@ -377,7 +377,7 @@ SELECT p.a AS token_a, p.b AS token_b, p.n_ab, ua.n AS n_a, ub.n AS n_b,
 FROM pairs p JOIN uni ua ON ua.token = p.a JOIN uni ub ON ub.token = p.b
 WHERE (p.n_ab - 20) * (SELECT v FROM v) / (ua.n * ub.n) > 10"""
 
-# Cleaned tokens of every corpus row with text, in the reference dialect (see clean_post_tokens).
+# Cleaned tokens of every corpus row with text, in DuckDB SQL (see clean_post_tokens).
 _CLEAN = r"""
 c1 AS (SELECT tweet_id, disaster_type, tweet_text,
               regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet_text, '@\S*', '', 'g'),

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The fixed lookup tables of the project; they are small by contract and may be broadcast
+# The fixed lookup tables of the project; they are small by design and may be broadcast
 # after their row count has been checked against LOOKUP_ROW_LIMIT.
 LOOKUP_TABLES = ("places", "lemmas", "stop_words", "search_terms", "topic_keywords", "word_vectors")
 
