@@ -40,6 +40,8 @@ log = logging.getLogger(__name__)
 RF_TREES, RF_DEPTH = 100, 10
 VOTE_RF_TREES = 50
 SENTENCES_PER_PARTITION = 1_000_000
+# Upper bound on distinct class labels for tables with one row per (class, vocabulary term).
+MAX_CLASSES = 1_000
 
 
 # Bumped whenever the layout or fitting of a saved pipeline changes, so older saves are not reused.
@@ -213,7 +215,7 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = corpus.labelled_documents(_corpus(spark, data_dir))
     labelled = docs.select("tweet_id").join(labels, "tweet_id")
     classes = sorted(r[0] for r in labelled.select("class_label").distinct().collect())
-    if len(classes) > len(mt.CLASSES) * 10:
+    if len(classes) > MAX_CLASSES:
         raise ValueError(f"{len(classes)} classes: too many for one row per (class, term)")
     n_labelled = labelled.count()
     priors = labelled.groupBy("class_label").agg(F.log(F.count(F.lit(1)) / F.lit(n_labelled)).alias("log_prior"))
