@@ -75,3 +75,20 @@ def test_cleaning_modes(spark):
     # the older link rule removes from 'http' up to the next capital S
     assert "near" in compat and "example" not in compat
 
+
+
+def test_bigrams_and_search_grams_equal_python_on_random_lists(spark):
+    import random
+
+    from textpulse.operators.search import _grams
+
+    rnd = random.Random(4)
+    lists = [[rnd.choice(["a", "b", "c", "dd", "é"]) for _ in range(rnd.randint(0, 9))] for _ in range(300)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lists)], "i int, t array<string>")
+    got = {r["i"]: (r["b"], r["g"]) for r in df.select("i", tx.with_bigrams("t").alias("b"),
+                                                           _grams(F.col("t"), 3).alias("g")).collect()}
+    for i, t in enumerate(lists):
+        bigrams = [f"{a} {b}" for a, b in zip(t, t[1:])]
+        trigrams = [f"{a} {b} {c}" for a, b, c in zip(t, t[1:], t[2:])]
+        assert got[i][0] == t + bigrams
+        assert got[i][1] == t + bigrams + trigrams
