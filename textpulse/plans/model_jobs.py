@@ -40,6 +40,8 @@ log = logging.getLogger(__name__)
 RF_TREES, RF_DEPTH = 100, 10
 VOTE_RF_TREES = 50
 SENTENCES_PER_PARTITION = 1_000_000
+# Rows per partition of the cached input of iterative model fits.
+ROWS_PER_FIT_PARTITION = 50_000
 # Upper bound on distinct class labels for tables with one row per (class, vocabulary term).
 MAX_CLASSES = 1_000
 
@@ -265,7 +267,11 @@ def classifier_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     data = train.join(folds, "tweet_id").select("tweet_id", "class_label", "terms", "fold")
     stages = feature_stages(spark, data_dir)
     featurised = PipelineModel(stages=stages).transform(data).select("tweet_id", "class_label", "features", "fold")
-    featurised = md.with_label_index(featurised).persist()
+    featurised = md.with_label_index(featurised)
+    # iterative fits run one Spark job per iteration: size the cached input to the data, so small
+    # training sets are not spread over many near-empty tasks and large ones still spread out
+    n_rows = featurised.count()
+    featurised = featurised.repartition(max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))).persist()
     settings = [(c, fam) for c in GRID_C for fam in GRID_FAMILIES]
 
     def run(setting_fold):
