@@ -256,6 +256,7 @@ def binary_relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 GRID_C = (0.1, 1.0, 10.0)
+GRID_THREADS = 10
 GRID_FAMILIES = ("ovr", "multinomial")
 
 
@@ -286,7 +287,8 @@ def classifier_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> Da
                            F.col("class_label").alias("true_label"),
                            F.element_at(labels, (F.col("prediction") + 1).cast("int")).alias("predicted_label"))
     jobs = [(s, f) for s in settings for f in range(k)]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # each fit is a chain of small Spark jobs, so fits overlap on a driver thread pool
+    with ThreadPoolExecutor(max_workers=GRID_THREADS) as pool:
         parts = list(pool.map(run, jobs))
     allp = parts[0]
     for p in parts[1:]:
