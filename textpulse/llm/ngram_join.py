@@ -8,8 +8,8 @@ The join finds every such link that can join two groups:
    ``n - ceil(threshold * n) + m`` shingles shares at least ``m`` shingles with that of every
    document it links to. Each document picks the ``m`` for which reading the prefix's posting lists
    and verifying the expected candidates cost least.
-2. Documents with equal sets are one node. Nodes that share a minimum hash are verified against a
-   random neighbour, which joins large groups of near copies through about one pair per member.
+2. Documents with equal sets are one node. Nodes that share a minimum hash are verified against
+   the most typical of them, which joins large groups of near copies through one pair per member.
 3. Prefix shingles that still occur in different groups give the remaining candidates. Members of a
    shingle's largest group are only compared with the others, never with each other. A pair is
    verified once it shares as many prefix shingles as the smaller of its two ``m``.
@@ -35,8 +35,8 @@ from textpulse.sources.tables import new_output_dir, write_parquet
 
 # Buckets of the shingle counts, which every task receives (2 MB).
 COUNT_BUCKETS = 1 << 18
-# Buckets of the filters on shared shingles and needed documents (at most 4 M and 0.5 M numbers).
-SHARED_BUCKETS = 1 << 22
+# Bits of the filter on shared shingles (8 MB), and buckets of the filter on needed documents.
+SHARED_BITS = 1 << 26
 DOCUMENT_BUCKETS = 1 << 19
 # Longest extension of a prefix, and the cost of verifying a pair in posting-list reads.
 MOST_MATCHES = 4
@@ -45,7 +45,7 @@ VERIFY_COST = 50
 MIN_HASHES = 3
 
 _SIGNATURE = ("doc_id long, text_hash long, n_shingles long, node long, min_hashes array<long>, "
-              "matches int, prefix array<long>")
+              "matches int, typical double, prefix array<long>")
 
 
 def _needed(n: int, threshold: Fraction) -> int:
@@ -103,31 +103,38 @@ def _signatures(docs: DataFrame, size: int, threshold: Fraction, counts: np.ndar
                     matches, prefix = choose_prefix(found, shared.value, threshold)
                     least = [mix(found ^ s).min().view(np.int64) for s in steps]
                     node = np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)
-                    rows.append((len(found), node, least, matches, prefix.view(np.int64)))
+                    typical = float(shared.value[found & np.uint64(COUNT_BUCKETS - 1)].mean())
+                    rows.append((len(found), node, least, matches, typical, prefix.view(np.int64)))
                 else:
-                    rows.append((0, None, None, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "min_hashes", "matches", "prefix"], dtype=object)
+                    rows.append((0, None, None, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "min_hashes", "matches", "typical", "prefix"], dtype=object)
             yield pd.concat([batch[["doc_id", "text_hash"]].reset_index(drop=True), out], axis=1)
 
     return docs.mapInPandas(sign, _SIGNATURE)
 
 
 def _neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a minimum hash and lie side by side in a random order.
+    """Each node paired with the most typical one among those that share a minimum hash.
 
-    Rows are sorted over all tasks, so a common hash spreads over several of them. Pairs across
-    task borders are missing, which the candidates from prefixes make good.
+    Near copies of one text have its shingles in common, so the node whose shingles are the most
+    frequent is the closest to all of them. Rows are sorted over all tasks: a common hash spreads
+    over several, each with a typical node of its own. The candidates from prefixes join these.
     """
-    def adjacent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            same = ((b["k"].values[1:] == b["k"].values[:-1]) & (b["least"].values[1:] == b["least"].values[:-1])
-                    & (b["node"].values[1:] != b["node"].values[:-1]))
-            yield pd.DataFrame({"a": b["node"].values[:-1][same], "b": b["node"].values[1:][same]})
+    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            if last is not None:
+                batch = pd.concat([last, batch])
+            key = batch[["k", "least"]].to_numpy()
+            starts = np.r_[True, (key[1:] != key[:-1]).any(1)]
+            typical = batch["node"].to_numpy()[np.maximum.accumulate(np.where(starts, np.arange(len(batch)), 0))]
+            last = pd.DataFrame({"k": key[-1:, 0], "least": key[-1:, 1], "node": typical[-1:]})
+            yield pd.DataFrame({"a": typical, "b": batch["node"].to_numpy()})[~starts]
 
-    rows = (nodes.select("node", F.posexplode("min_hashes").alias("k", "least"))
-            .withColumn("place", F.xxhash64("node", "k")))
-    return (rows.repartitionByRange("k", "least", "place").sortWithinPartitions("k", "least", "place")
-            .mapInPandas(adjacent, "a long, b long"))
+    order = ("k", "least", F.desc("typical"), "node")
+    return (nodes.select("node", "typical", F.posexplode("min_hashes").alias("k", "least"))
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("k", "least", "node").mapInPandas(pair, "a long, b long")
+            .where("a != b"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, threshold: Fraction, folder: str) -> DataFrame:
@@ -161,35 +168,43 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, th
 def _candidates(signed: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of nodes in different groups that share enough prefix shingles."""
     spark = signed.sparkSession
-    keys = signed.select("node", F.explode("prefix").alias("key")).groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-    hit = keys.where("lo != hi").select(F.pmod("key", F.lit(SHARED_BUCKETS)).cast("int").alias("bucket")).distinct().toPandas()
-    shared = np.zeros(SHARED_BUCKETS, bool)
-    shared[hit["bucket"].to_numpy(np.int64)] = True
-    sent = spark.sparkContext.broadcast(np.packbits(shared))
+    # Copies of one set count as well here; their rows are the same and fall together below.
+    keys = signed.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bit = F.pmod("key", F.lit(SHARED_BITS)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    shared = np.zeros((SHARED_BITS >> 15, 4096), np.uint8)
+    for part, bits in maps:
+        shared[part - 1] = np.frombuffer(bits, np.uint8)
+    sent = spark.sparkContext.broadcast(shared.ravel())
 
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filled = np.unpackbits(sent.value).astype(bool)
         for batch in batches:
-            kept = [p[filled[p & (SHARED_BUCKETS - 1)]] for p in batch["prefix"]]
-            n = [len(k) for k in kept]
-            yield pd.DataFrame({"key": np.concatenate([np.zeros(0, np.int64), *kept])} | {
-                c: np.repeat(batch[c].to_numpy(), n) for c in ("node", "n_shingles", "matches")})
+            prefix, n = np.concatenate([np.zeros(0, np.int64), *batch["prefix"]]), batch["prefix"].map(len)
+            at = prefix & (SHARED_BITS - 1)
+            kept = (sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            place = np.arange(len(prefix)) - np.repeat(np.cumsum(n) - n, n) + 1
+            yield pd.DataFrame({"key": prefix[kept], "node": np.repeat(batch["node"].to_numpy(), n)[kept], "place": place[kept]})
 
-    rows = (signed.where("node is not null").select("node", "n_shingles", "matches", "prefix")
-            .mapInPandas(select, "key long, node long, n_shingles long, matches int").distinct())
+    rows = signed.where("node is not null").select("node", "prefix").mapInPandas(select, "key long, node long, place int").distinct()
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rows = write_parquet(rows, new_output_dir(spark, "ngram-postings"))
     sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
         F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component"))["component"].alias("largest")).where("groups > 1")
-    rows = rows.join(sizes, "key")
-    a = rows.where("component != largest").select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "n_shingles", "matches", "component")))
-    b = rows.select("key", "largest", *(F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "matches", "component")))
-    lo, hi = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    near = ((F.col("component_a") != F.col("component_b")) & (lo * threshold.denominator >= hi * threshold.numerator)
+    # Only shingles in different groups are left, and only their nodes need the numbers for the comparison.
+    rows = rows.join(sizes, "key").join(signed.where("node is not null").select("node", "n_shingles", "matches").distinct(), "node")
+    columns = ("node", "place", "n_shingles", "matches", "component")
+    a = rows.where("component != largest").select("key", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = rows.select("key", "largest", *(F.col(c).alias(f"{c}_b") for c in columns))
+    # What two sets of these sizes must share; the small allowance keeps rounding on the safe side.
+    shared = F.ceil((F.col("n_shingles_a") + F.col("n_shingles_b")) * (threshold.numerator / (threshold.numerator + threshold.denominator)) - 1e-6)
+    asked = F.least("matches_a", "matches_b")
+    # For known sizes the prefixes are shorter: of near copies that differ too much, only their own rare shingles are left.
+    near = ((F.col("component_a") != F.col("component_b"))
+            & (F.col("place_a") <= F.col("n_shingles_a") - shared + asked) & (F.col("place_b") <= F.col("n_shingles_b") - shared + asked)
             & ((F.col("component_b") == F.col("largest")) | (F.col("node_a") < F.col("node_b"))))
     return (a.join(b, "key").where(near)
             .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("asked"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.min(asked).alias("asked"))
             .where("shared >= asked").select("a", "b"))
 
 
@@ -209,8 +224,8 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
     signed = write_parquet(_signatures(docs, size, threshold, _bucket_counts(docs, size)), f"{folder}/signatures")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     nodes = write_parquet(signed.where("node is not null").groupBy("node").agg(
-        F.min(order).alias("first"), F.first("min_hashes").alias("min_hashes")).select(
-        "node", F.struct("first.doc_id", "first.text_hash").alias("rep"), "min_hashes"), f"{folder}/nodes")
+        F.min(order).alias("first"), F.first("min_hashes").alias("min_hashes"), F.first("typical").alias("typical")).select(
+        "node", F.struct("first.doc_id", "first.text_hash").alias("rep"), "min_hashes", "typical"), f"{folder}/nodes")
 
     links = _verified(_neighbours(nodes), nodes, docs, size, threshold, f"{folder}/near")
     more = _verified(_candidates(signed, components(links), threshold), nodes, docs, size, threshold, f"{folder}/rest")

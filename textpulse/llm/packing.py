@@ -13,6 +13,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,12 @@ _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class TokenIds(dict):
     """Token ids (little-endian, 4 bytes each) of words between white space, remembered up to a fixed number.
 
-    This holds for tokenizers whose tokens never span white space and don't depend on it.
+    This holds for tokenizers that ignore case and white space, and cut between letters or digits
+    and the signs behind them.
     """
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
+    SIGNS = bytes(range(33, 48)) + b":;=?@[\\]^_`{|}~"
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -44,14 +47,25 @@ class TokenIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-        head = word[:-1]
-        if word[-1:] in (b",", b".") and head[-1:].isalnum():  # a mark behind a letter or digit is a token of its own
-            ids = self[head] + self[word[-1:]]
+        head = word.rstrip(self.SIGNS)
+        if head != word and head[-1:].isalnum() and b"<|" not in word:
+            ids = self[head] + self[word[len(head):]]
         else:
             ids = np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
+    def of(self, text: str | None) -> bytes:
+        raw = (text or "").encode("utf-8")
+        # Special tokens are the one thing whose case counts.
+        return b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
+
+
+@lru_cache(maxsize=1)
+def known_ids(tokenizer: str) -> TokenIds:
+    """The ids that this Python worker remembers from one task to the next."""
+    return TokenIds(Tokenizer.from_str(tokenizer))
+
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pieces of at most ``tokens`` ids of every text: doc_id, start, length, ids_crc32, doc_tokens. ``tokenizer``: its JSON."""
@@ -59,11 +73,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOK
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = TokenIds(Tokenizer.from_str(sent.value))
+        known = known_ids(sent.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = b"".join(map(known.__getitem__, (text or "").encode("utf-8").split())) + end
+                ids = known.of(text) + end
                 n = len(ids) // 4
                 for start in range(0, n, tokens):
                     piece = ids[4 * start:4 * (start + tokens)]
@@ -104,10 +118,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKEN
     Returns one row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
     A null or blank text is its end id alone. Rows with the same or no doc_id are packed one by one.
     """
+    folder = new_output_dir(docs.sparkSession, "pieces")
+    # Stored first, since a range partitioning reads its input twice.
+    pieces = write_parquet(tokenised_pieces(docs, tokenizer, tokens, end_id), f"{folder}/cut")
     # The position in a sorted partition ranks a piece without a window over all pieces of a length.
-    pieces = (tokenised_pieces(docs, tokenizer, tokens, end_id).repartitionByRange("length", "doc_id", "start")
+    pieces = (pieces.repartitionByRange("length", "doc_id", "start")
               .sortWithinPartitions("length", "doc_id", "start").withColumn("position", F.monotonically_increasing_id()))
-    pieces = write_parquet(pieces, new_output_dir(docs.sparkSession, "pieces"))
+    pieces = write_parquet(pieces, f"{folder}/sorted")
     # A sorted partition holds neighbouring lengths: about one row per length and partition in all.
     runs = pieces.groupBy("length", F.shiftright("position", 33).alias("part")).agg(
         F.min("position").alias("position"), F.count(F.lit(1)).alias("n")).toPandas().sort_values("position")

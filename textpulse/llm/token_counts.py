@@ -1,8 +1,8 @@
 """Token counts of documents under a byte-level BPE tokenizer, without making token ids.
 
 Such a tokenizer first cuts a text into pre-tokens (a word with the space before it, a number, signs,
-white space) and then splits each of them on its own. So each task counts the pieces of a distinct
-pre-token once, joins them to the pre-token frequencies of its documents, and sums. This join never
+white space) and then splits each of them on its own. So each Python worker counts the pieces of a
+distinct pre-token once, joins them to the pre-token frequencies of its documents, and sums. This join never
 leaves the task: common pre-tokens need no shuffle and can't pile up anywhere.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -31,7 +32,7 @@ SETTLED = regex.compile(r"[\x00-ԯ‐-‧‰-⁞₠-€ぁ-ゖァ-ヺ一-龥가-
 class PieceCounts(dict):
     """Number of tokens of each distinct pre-token, remembered up to a fixed number."""
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -44,6 +45,12 @@ class PieceCounts(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def known_counts(tokenizer: str) -> PieceCounts:
+    """The counts that this Python worker remembers from one task to the next."""
+    return PieceCounts(Tokenizer.from_str(tokenizer))
+
+
 def pre_tokens(part: str, tokenizer: Tokenizer) -> list[str]:
     if SETTLED.fullmatch(part):
         return PRE_TOKEN.findall(part)
@@ -60,8 +67,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> D
 
     @F.pandas_udf("long")
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = Tokenizer.from_str(sent.value)
-        pieces = PieceCounts(model)
+        pieces = known_counts(sent.value)
+        model = pieces.tokenizer
         special = regex.compile("|".join(regex.escape(t.content) for t in model.get_added_tokens_decoder().values()) or r"(?!)")
         for batch in texts:
             totals = []
