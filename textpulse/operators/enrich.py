@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from textpulse.sources.labels import current_labels
 from textpulse.sources.posts import canonical_posts
 from textpulse.sources.profiles import current_profiles
-from textpulse.sources.tables import checked_lookup
 
 def empty_strings():
     """An empty array<string> literal."""
@@ -30,10 +29,8 @@ def strip_ws(col):
 
 
 def gazetteer_keys(places: DataFrame) -> DataFrame:
-    """(key = lower-cased name, name) with one spelling per key, broadcast after a size check."""
-    checked_lookup(places)
-    keys = places.groupBy(F.lower("name").alias("key")).agg(F.min("name").alias("name"))
-    return F.broadcast(keys)
+    """(key = lower-cased name, name) with one spelling per key."""
+    return places.groupBy(F.lower("name").alias("key")).agg(F.min("name").alias("name"))
 
 
 def labelled_posts(raw: DataFrame, labels: DataFrame, columns: tuple[str, ...] = ("author_id", "created_at", "text"),

@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from textpulse.functions import text as tx
 from textpulse.operators.ranking import global_rank
 from textpulse.operators.topk import top_k
-from textpulse.sources.tables import checked_lookup
 
 
 def stop_set(stop_words: DataFrame) -> list[str]:
-    """Lower-cased words of all stop-word lists together (a size-checked lookup list)."""
-    checked_lookup(stop_words)
+    """Lower-cased words of all stop-word lists together (one list for all rows)."""
     return sorted({r[0] for r in stop_words.select(F.lower("word")).distinct().collect() if r[0] is not None})
 
 
@@ -157,7 +155,7 @@ def umass_coherence(docs: DataFrame, keywords: DataFrame, top_n: int = 150) -> D
     kw = keywords.filter(F.col("rank") <= top_n).select("disaster_type", "topic", "rank", F.col("term").alias("w"))
     vocab = kw.select("disaster_type", "w").distinct()
     dw = docs.select("disaster_type", "tweet_id", F.explode(F.array_distinct("tokens")).alias("w")).join(
-        F.broadcast(vocab), ["disaster_type", "w"])
+        vocab, ["disaster_type", "w"])
     d1 = dw.groupBy("disaster_type", "w").agg(F.count(F.lit(1)).alias("d"))
     sets = dw.groupBy("disaster_type", "tweet_id").agg(F.array_sort(F.collect_list("w")).alias("ws"))
     pairs = sets.select("disaster_type", F.explode(F.flatten(F.transform(
@@ -184,12 +182,8 @@ def umass_coherence(docs: DataFrame, keywords: DataFrame, top_n: int = 150) -> D
 
 
 def mean_embedding(docs: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
-    """Mean word vector (as doubles) over a document's in-vocabulary tokens; zeros when none.
-
-    ``vectors`` is a size-checked lookup table (term, vector) and is broadcast.
-    """
-    checked_lookup(vectors)
-    vec = F.broadcast(vectors.select("term", F.transform("vector", lambda x: x.cast("double")).alias("v")))
+    """Mean word vector (as doubles) over a document's in-vocabulary tokens; zeros when none."""
+    vec = vectors.select("term", F.transform("vector", lambda x: x.cast("double")).alias("v"))
     hits = docs.select("tweet_id", F.explode("tokens").alias("term")).join(vec, "term")
     zeros = F.array_repeat(F.lit(0.0), dim)
     sums = hits.groupBy("tweet_id").agg(

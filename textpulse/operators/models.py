@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -37,7 +38,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
@@ -171,9 +172,17 @@ def dense_features(col: str) -> Column:
     return array_to_vector(F.col(col))
 
 
-def save(model: PipelineModel, path: str) -> str:
-    model.write().save(path)
-    return path
+def save(model: PipelineModel, path: str) -> bool:
+    """Save a model beside ``path`` and rename the folder, so that ``path`` only ever holds a whole model.
+
+    Returns whether this save took the name; False if another run was first.
+    """
+    spark = SparkSession.getActiveSession()
+    part = f"{path}-{uuid.uuid4().hex[:12]}"
+    model.write().save(part)
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (part, path))
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not files.exists(target) and files.rename(source, target)
 
 
 def load(path: str) -> PipelineModel:

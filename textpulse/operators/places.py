@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.text import alnum_tokens
 from textpulse.operators.enrich import empty_strings, strip_ws
-from textpulse.sources.tables import checked_lookup
 
 
 def gazetteer_ngrams(places: DataFrame) -> DataFrame:
     """(key = lower-cased name tokens joined by one space, n = token count, name)."""
-    checked_lookup(places)
     toks = places.select("name", alnum_tokens("name").alias("t")).filter(F.size("t") > 0)
     return toks.groupBy(F.array_join("t", " ").alias("key"), F.size("t").alias("n")).agg(
         F.min("name").alias("name"))
@@ -45,7 +43,7 @@ def extract_locations(posts: DataFrame, places: DataFrame) -> DataFrame:
             ),
         ))).alias("g"),
     ).select("post_id", "g.pos", "g.n", "g.key")
-    hits = grams.join(F.broadcast(gaz), ["key", "n"])
+    hits = grams.join(gaz, ["key", "n"])
     cands = hits.groupBy("post_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", (-F.col("n")).alias("neg_n"), "n", "name"))).alias("c"))
     chosen = cands.select(
@@ -69,14 +67,13 @@ def geocode_place_values(raw: DataFrame, places: DataFrame) -> DataFrame:
     n_posts = distinct posts carrying the value; the distinct count is computed as a two-level
     aggregation (value, post) then value, so a very popular place does not load one task.
     """
-    checked_lookup(places)
     values = (
         raw.select("post_id", F.explode("geo_tags").alias("tag"))
         .select("post_id", strip_ws(F.col("tag")).alias("place_value"))
         .filter((F.length("place_value") > 0) & ~F.col("place_value").startswith("@"))
     )
     counts = values.groupBy("place_value").agg(F.countDistinct("post_id").alias("n_posts"))
-    gaz = F.broadcast(places.select(F.lower("name").alias("key"), "name", "address", "latitude", "longitude", "altitude"))
+    gaz = places.select(F.lower("name").alias("key"), "name", "address", "latitude", "longitude", "altitude")
     return counts.join(gaz, F.lower(F.col("place_value")) == F.col("key"), "left").select(
         "place_value", "name", "address", "latitude", "longitude", "altitude", "n_posts")
 

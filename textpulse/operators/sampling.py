@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.functions.keys import md5_unit_share, seeded_md5
-from textpulse.operators.ranking import group_rank
+from textpulse.operators.ranking import global_rank, group_rank
 
 SEED = "42"
 
@@ -23,6 +23,13 @@ def hash_split(docs: DataFrame, train_share: float = 0.8, seed: str = SEED) -> D
     return docs.withColumn("part", F.when(md5_unit_share(seed, "tweet_id") < F.lit(bound), "train").otherwise("test"))
 
 
+def ordered_split(docs: DataFrame, train_share: float = 0.8, seed: str = SEED) -> DataFrame:
+    """Add ``part``: 'train' for exactly the lowest share of the rows by md5(seed:id), then id, else 'test'."""
+    ranked = global_rank(docs.withColumn("_h", seeded_md5(seed, "tweet_id")), [F.col("_h"), F.col("tweet_id")], "_position")
+    last = F.lit(train_share * docs.count())
+    return ranked.withColumn("part", F.when(F.col("_position") <= last, "train").otherwise("test")).drop("_h", "_position")
+
+
 def class_positions(docs: DataFrame, seed: str = SEED) -> DataFrame:
     """Add ``position``: 1-based rank within the class by md5(seed:id), then id."""
     keyed = docs.withColumn("_h", seeded_md5(seed, "tweet_id"))

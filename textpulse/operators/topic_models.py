@@ -62,6 +62,10 @@ def mixtures(model: PipelineModel, docs: DataFrame, keep: list[str]) -> DataFram
     """``keep`` columns plus ``mixture`` (array<double>) and ``best_topic`` (first largest weight)."""
     scored = model.transform(docs)
     mix = scored.select(*keep, vector_to_array("mixture").alias("mixture"))
+    # A text without known terms says nothing new: it keeps the model's prior.
+    prior = lda_of(model).estimatedDocConcentration().toArray()
+    known = F.exists("mixture", lambda w: w > 0)
+    mix = mix.withColumn("mixture", F.when(known, F.col("mixture")).otherwise(F.array(*[F.lit(float(p)) for p in prior / prior.sum()])))
     best = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
     return mix.withColumn("best_topic", best)
 

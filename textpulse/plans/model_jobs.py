@@ -32,22 +32,19 @@ from textpulse.operators import sampling as smp
 from textpulse.plans import text_jobs
 from textpulse.sources import corpus
 from textpulse.sources.posts import canonical_posts
-from textpulse.sources.tables import read_table, work_root
+from textpulse.sources.tables import new_output_dir, read_table, work_root, write_parquet
 
 log = logging.getLogger(__name__)
 
 # Settings of the saved classifiers: estimator factory arguments by model name.
 RF_TREES, RF_DEPTH = 100, 10
 VOTE_RF_TREES = 50
-SENTENCES_PER_PARTITION = 1_000_000
 # Rows per partition of the cached input of iterative model fits.
 ROWS_PER_FIT_PARTITION = 50_000
-# Upper bound on distinct class labels for tables with one row per (class, vocabulary term).
-MAX_CLASSES = 1_000
 
 
 # Bumped whenever the layout or fitting of a saved pipeline changes, so older saves are not reused.
-MODEL_FORMAT = 2
+MODEL_FORMAT = 3
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -75,15 +72,8 @@ def saved_or_fit(spark: SparkSession, name: str, data_dir: str, fit,
                   tables: tuple[str, ...] = ("labelled_posts",)) -> PipelineModel:
     """Load the pipeline saved under (name, input tables), or fit it with ``fit()`` and save it."""
     path = md.model_path(work_root(spark), name, _key(spark, data_dir, tables))
-    if _exists(spark, os.path.join(path, "metadata")):
-        return md.load(path)
-    model = fit()
-    try:
-        md.save(model, path)
-    except Exception as err:  # another run saved the same deterministic model first
-        if not _exists(spark, os.path.join(path, "metadata")):
-            raise
-        log.info("model %s already saved: %s", name, err)
+    if not _exists(spark, path) and not md.save(fit(), path):
+        log.info("model %s was saved by another run", name)
     return md.load(path)
 
 
@@ -187,7 +177,8 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     model = text_classifier(spark, data_dir, "logistic_regression")
     posts = canonical_posts(read_table(spark, data_dir, "raw_posts"), ["text"]).filter(F.col("text").isNotNull())
     docs = md.with_classifier_terms(posts, "text", ["post_id"])
-    return md.predictions(model, docs, ["post_id"]).select("post_id", "predicted_label", "probability")
+    scored = md.predictions(model, docs, ["post_id"]).select("post_id", "predicted_label", "probability")
+    return write_parquet(scored, new_output_dir(spark, "predicted-labels"))
 
 
 def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +208,6 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = corpus.labelled_documents(_corpus(spark, data_dir))
     labelled = docs.select("tweet_id").join(labels, "tweet_id")
     classes = sorted(r[0] for r in labelled.select("class_label").distinct().collect())
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{len(classes)} classes: too many for one row per (class, term)")
     n_labelled = labelled.count()
     priors = labelled.groupBy("class_label").agg(F.log(F.count(F.lit(1)) / F.lit(n_labelled)).alias("log_prior"))
     counts = tf.join(F.broadcast(vocab), "term").join(labels, "tweet_id").groupBy("class_label", "term").agg(
@@ -234,9 +223,9 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disaster-relevant (1) versus not_humanitarian (0) on an md5 80/20 split of usable documents."""
+    """Disaster-relevant (1) versus not_humanitarian (0) ; the lowest 80 % in md5 order train."""
     docs = corpus.split_documents(_corpus(spark, data_dir).withColumn("split", F.lit("all")), "all")
-    docs = smp.hash_split(docs, 0.8).withColumn(
+    docs = smp.ordered_split(docs, 0.8).withColumn(
         "flag", F.when(F.col("class_label") == "not_humanitarian", 0).otherwise(1).cast("int"))
     docs = md.with_classifier_terms(docs, "tweet_text", ["tweet_id", "flag", "part"]).persist()
     train = docs.filter(F.col("part") == "train")
@@ -263,8 +252,7 @@ GRID_FAMILIES = ("ovr", "multinomial")
 def classifier_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """5-fold cross-validated macro F1 of logistic regression over C × (one-vs-rest, multinomial)."""
     train = split_docs(spark, data_dir, "train")
-    folds = smp.stratified_folds(corpus.labelled_documents(_corpus(spark, data_dir)).join(
-        train.select("tweet_id"), "tweet_id"), k).select("tweet_id", (F.col("fold") % k).alias("fold"))
+    folds = smp.stratified_folds(corpus.labelled_documents(_corpus(spark, data_dir))).select("tweet_id", (F.col("fold") % k).alias("fold"))
     data = train.join(folds, "tweet_id").select("tweet_id", "class_label", "terms", "fold")
     stages = feature_stages(spark, data_dir)
     featurised = PipelineModel(stages=stages).transform(data).select("tweet_id", "class_label", "features", "fold")
@@ -336,20 +324,26 @@ def truncated_svd_features(spark: SparkSession, data_dir: str, k_max: int = 500)
     n_terms = vocab.count()
     cells = weights.join(F.broadcast(vocab), "term").select(
         F.col("tweet_id").alias("row_id"), "col", F.col("weight").alias("value"))
-    out = dec.truncated_svd(cells, k_max, n_terms)
-    return out.select(F.col("row_id").alias("tweet_id"), "projection")
+    docs = text_jobs.train_documents(spark, data_dir).select("tweet_id")
+    k = min(k_max, n_terms, docs.count())
+    out = dec.truncated_svd(cells, k, n_terms).withColumnRenamed("row_id", "tweet_id")
+    # Components beyond the rank are 0, and so is a document without any vocabulary term.
+    padded = F.slice(F.concat(F.coalesce("projection", F.array().cast("array<double>")), F.array_repeat(F.lit(0.0), k)), 1, k)
+    return docs.join(out, "tweet_id", "left").select("tweet_id", padded.alias("projection"))
 
 
-def word2vec_vectors(spark: SparkSession, data_dir: str, dim: int = 100, window: int = 2, min_count: int = 10) -> DataFrame:
-    """Skip-gram word vectors of the n-gram terms of every usable corpus row (terms seen >= min_count times)."""
+def word2vec_vectors(spark: SparkSession, data_dir: str, dim: int = 100, window: int = 2, min_count: int = 10,
+                     partitions: int = 1, iterations: int = 20) -> DataFrame:
+    """Skip-gram word vectors of the n-gram terms of every usable corpus row (terms seen >= min_count times).
+
+    ``partitions`` train side by side and are averaged after each iteration: raise it for corpora
+    beyond one worker. It changes the vectors, so it never follows the size of the data.
+    """
     stop = ft.stop_set(read_table(spark, data_dir, "stop_words"))
     rows = corpus.usable_rows(_corpus(spark, data_dir)).select(ft.ngram_terms("tweet_text", stop).alias("terms")).persist()
     counts = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    # one training partition per million sentences: a single worker (and so a reproducible
-    # result) for corpora of that size, and no single task holding a larger corpus
-    n_parts = max(1, -(-rows.count() // SENTENCES_PER_PARTITION))
-    w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=md.MODEL_SEED, numPartitions=n_parts,
-                   maxIter=1, inputCol="terms", outputCol="v", maxSentenceLength=1 << 20)
+    w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=md.MODEL_SEED, numPartitions=partitions,
+                   maxIter=iterations, inputCol="terms", outputCol="v", maxSentenceLength=1 << 20)
     model = w2v.fit(rows)
     vecs = model.getVectors().select(F.col("word").alias("term"), md.probabilities(
         model.getVectors(), "vector").alias("vector"))

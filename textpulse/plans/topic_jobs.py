@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators import topics as tp
-from textpulse.sources.tables import checked_lookup, read_table
+from textpulse.sources.tables import read_table
 
 
 def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +62,10 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Ten nearest terms of each term by cosine similarity of word vectors.
 
-    The vector table is a size-checked lookup; its normalised matrix is broadcast and each task
+    The normalised matrix of the vector table is broadcast, and each task
     scores its own terms against it (no pair table is materialised).
     """
     vectors = read_table(spark, data_dir, "word_vectors")
-    checked_lookup(vectors)
     rows = vectors.select("term", "vector").collect()
     terms = [r["term"] for r in rows]
     mat = np.array([[float(x) for x in r["vector"]] for r in rows], dtype=np.float64)

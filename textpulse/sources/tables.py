@@ -11,20 +11,11 @@ fresh sub-folder, so nothing written earlier is ever overwritten or removed.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The fixed lookup tables of the project; they are small by design and may be broadcast
-# after their row count has been checked against LOOKUP_ROW_LIMIT.
-LOOKUP_TABLES = ("places", "lemmas", "stop_words", "search_terms", "topic_keywords", "word_vectors")
-
-# Upper bound on rows of a table that is shipped whole to every task (broadcast or literal).
-LOOKUP_ROW_LIMIT = 100_000
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of the data folder."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -33,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` as configured for the cluster. Only when it is unset (a local
-    session, as in tests) a private folder is created and registered as checkpoint folder.
+    Uses ``spark.checkpoint.dir`` as configured for the cluster, or the checkpoint folder set on the
+    session. With neither, a folder beside the warehouse's tables is used, which all machines share too.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -42,9 +33,9 @@ def work_root(spark: SparkSession) -> str:
     jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jsc_dir.isDefined():
         return jsc_dir.get()
-    local = tempfile.mkdtemp(prefix="textpulse-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    shared = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "textpulse-work")
+    spark.sparkContext.setCheckpointDir(shared)
+    return shared
 
 
 def new_output_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
@@ -62,14 +53,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def checked_lookup(df: DataFrame, limit: int = LOOKUP_ROW_LIMIT) -> int:
-    """Row count of a lookup table, raising if it exceeds the bound for shipping it whole."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"lookup table has {n} rows, more than the broadcast bound {limit}")
-    return n
-
-
 # Schema of labelled corpus files exchanged as text (one file per disaster type and split).
 LABELLED_CORPUS_SCHEMA = "tweet_id BIGINT, tweet_text STRING, class_label STRING"
 
