@@ -117,24 +117,11 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
     """Each node paired with the most typical one among those that share a minimum hash.
 
     Near copies of one text have its shingles in common, so the node whose shingles are the most
-    frequent is the closest to all of them. Rows are sorted over all tasks: a common hash spreads
-    over several, each with a typical node of its own. The candidates from prefixes join these.
+    frequent is the closest to all of them.
     """
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            if last is not None:
-                batch = pd.concat([last, batch])
-            key = batch[["k", "least"]].to_numpy()
-            starts = np.r_[True, (key[1:] != key[:-1]).any(1)]
-            typical = batch["node"].to_numpy()[np.maximum.accumulate(np.where(starts, np.arange(len(batch)), 0))]
-            last = pd.DataFrame({"k": key[-1:, 0], "least": key[-1:, 1], "node": typical[-1:]})
-            yield pd.DataFrame({"a": typical, "b": batch["node"].to_numpy()})[~starts]
-
-    order = ("k", "least", F.desc("typical"), "node")
-    return (nodes.select("node", "typical", F.posexplode("min_hashes").alias("k", "least"))
-            .repartitionByRange(*order).sortWithinPartitions(*order).select("k", "least", "node").mapInPandas(pair, "a long, b long")
-            .where("a != b"))
+    rows = nodes.select("node", "typical", F.posexplode("min_hashes").alias("k", "least"))
+    typical = rows.groupBy("k", "least").agg(F.max(F.struct("typical", "node"))["node"].alias("a"))
+    return rows.join(typical, ["k", "least"]).where("a != node").select("a", F.col("node").alias("b"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, threshold: Fraction, folder: str) -> DataFrame:
