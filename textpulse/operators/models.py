@@ -172,12 +172,11 @@ def dense_features(col: str) -> Column:
     return array_to_vector(F.col(col))
 
 
-def save(model: PipelineModel, path: str) -> bool:
+def save(spark: SparkSession, model: PipelineModel, path: str) -> bool:
     """Save a model beside ``path`` and rename the folder, so that ``path`` only ever holds a whole model.
 
     Returns whether this save took the name; False if another run was first.
     """
-    spark = SparkSession.getActiveSession()
     part = f"{path}-{uuid.uuid4().hex[:12]}"
     model.write().save(part)
     source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (part, path))

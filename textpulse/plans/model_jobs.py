@@ -72,7 +72,7 @@ def saved_or_fit(spark: SparkSession, name: str, data_dir: str, fit,
                   tables: tuple[str, ...] = ("labelled_posts",)) -> PipelineModel:
     """Load the pipeline saved under (name, input tables), or fit it with ``fit()`` and save it."""
     path = md.model_path(work_root(spark), name, _key(spark, data_dir, tables))
-    if not _exists(spark, path) and not md.save(fit(), path):
+    if not _exists(spark, path) and not md.save(spark, fit(), path):
         log.info("model %s was saved by another run", name)
     return md.load(path)
 
