@@ -41,10 +41,14 @@ DOCUMENT_BUCKETS = 1 << 19
 # Longest extension of a prefix, and the cost of verifying a pair in posting-list reads.
 MOST_MATCHES = 4
 VERIFY_COST = 50
-# Minimum hashes per node for the first round.
+# Minimum hashes per node for the first round, and how many of 64 sketch bits its pairs may differ in.
+# Sets with a similarity of 0.8 differ in about 6; what differs in more is left to the second round.
 MIN_HASHES = 3
+SKETCH_DIFFERENCE = 14
+# Pairs that are verified against one copy of a text.
+PAIRS_PER_COPY = 500
 
-_SIGNATURE = ("doc_id long, text_hash long, n_shingles long, node long, min_hashes array<long>, "
+_SIGNATURE = ("doc_id long, text_hash long, n_shingles long, node long, min_hashes array<long>, sketch long, "
               "matches int, typical double, prefix array<long>")
 
 
@@ -89,6 +93,13 @@ def choose_prefix(found: np.ndarray, counts: np.ndarray, threshold: Fraction) ->
     return best, found[order[:spare + best]]
 
 
+def sketch(found: np.ndarray) -> int:
+    """One bit of the least hash in each of 64 ranges: similar sets differ in few bits."""
+    edges = np.arange(64, dtype=np.uint64) << np.uint64(58)
+    least = found[np.searchsorted(found, edges) % len(found)]
+    return int(np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64)[0])
+
+
 def _signatures(docs: DataFrame, size: int, threshold: Fraction, counts: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     steps = mix(np.arange(1, MIN_HASHES + 1, dtype=np.uint64))
@@ -104,10 +115,10 @@ def _signatures(docs: DataFrame, size: int, threshold: Fraction, counts: np.ndar
                     least = [mix(found ^ s).min().view(np.int64) for s in steps]
                     node = np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)
                     typical = float(shared.value[found & np.uint64(COUNT_BUCKETS - 1)].mean())
-                    rows.append((len(found), node, least, matches, typical, prefix.view(np.int64)))
+                    rows.append((len(found), node, least, sketch(found), matches, typical, prefix.view(np.int64)))
                 else:
-                    rows.append((0, None, None, None, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "min_hashes", "matches", "typical", "prefix"], dtype=object)
+                    rows.append((0, None, None, None, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "min_hashes", "sketch", "matches", "typical", "prefix"], dtype=object)
             yield pd.concat([batch[["doc_id", "text_hash"]].reset_index(drop=True), out], axis=1)
 
     return docs.mapInPandas(sign, _SIGNATURE)
@@ -119,37 +130,47 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
     Near copies of one text have its shingles in common, so the node whose shingles are the most
     frequent is the closest to all of them.
     """
-    rows = nodes.select("node", "typical", F.posexplode("min_hashes").alias("k", "least"))
-    typical = rows.groupBy("k", "least").agg(F.max(F.struct("typical", "node"))["node"].alias("a"))
-    return rows.join(typical, ["k", "least"]).where("a != node").select("a", F.col("node").alias("b"))
+    rows = nodes.select("node", "typical", "sketch", F.posexplode("min_hashes").alias("k", "least"))
+    typical = rows.groupBy("k", "least").agg(F.max(F.struct("typical", "node", "sketch")).alias("to"))
+    alike = F.bit_count(F.col("to.sketch").bitwiseXOR(F.col("sketch"))) <= SKETCH_DIFFERENCE
+    return rows.join(typical, ["k", "least"]).where((F.col("to.node") != F.col("node")) & alike).select(
+        F.col("to.node").alias("a"), F.col("node").alias("b"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, threshold: Fraction, folder: str) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
-    pairs = write_parquet(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = write_parquet(nodes.join(wanted, "node", "left_semi").select("node", "rep.*"), f"{folder}/wanted")
-    bucket = F.pmod("text_hash", F.lit(DOCUMENT_BUCKETS))
+    """The pairs whose whole sets reach the threshold.
+
+    The pairs of a node ``a`` are dealt into groups of bounded size. Each group receives the text of
+    ``a`` once, in front of the texts to compare it with.
+    """
+    pairs = write_parquet(pairs.distinct(), f"{folder}/pairs")
+    groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PAIRS_PER_COPY).alias("groups"))
+    dealt = pairs.join(groups, "a").select("a", F.pmod(F.xxhash64("b"), "groups").alias("part"), "b")
+    places = dealt.select("a", "part", F.col("b").alias("node")).unionByName(
+        dealt.select("a", "part", F.col("a").alias("node")).distinct())
+    row = F.xxhash64("doc_id", "text_hash")
+    wanted = write_parquet(places.join(nodes.select("node", "rep.*"), "node").select(
+        row.alias("row"), F.col("doc_id").alias("id"), "a", "part", "node"), f"{folder}/wanted")
     # Most documents have no candidate: the buckets of those that do keep the others out of the shuffle.
-    buckets = wanted.select(bucket.alias("bucket")).distinct()
-    texts = (docs.withColumn("bucket", bucket).join(F.broadcast(buckets), "bucket", "left_semi")
-             .join(wanted.withColumnRenamed("doc_id", "id"), ["text_hash"]).where(F.col("doc_id").eqNullSafe(F.col("id")))
-             .select("node", "text"))
-    texts = write_parquet(texts, f"{folder}/texts")
+    bucket = F.pmod("row", F.lit(DOCUMENT_BUCKETS)).alias("bucket")
+    texts = (docs.select("doc_id", "text", row.alias("row")).withColumn("bucket", bucket)
+             .join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
+             .join(wanted, "row").where(F.col("doc_id").eqNullSafe(F.col("id"))).select("a", "part", "node", "text")
+             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("node") != F.col("a")))
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, last, left = WordHashes(), None, None
+        hashes, first = WordHashes(), None
         for batch in batches:
-            keep = []
-            for a, one, other in zip(batch["a"], batch["text_a"], batch["text_b"], strict=True):
-                if a != last:
-                    last, left = a, np.unique(shingles(one, size, hashes))
-                keep.append(similar(left, np.unique(shingles(other, size, hashes)), threshold))
-            yield batch.loc[keep, ["a", "b"]]
+            links = []
+            for a, node, text in zip(batch["a"], batch["node"], batch["text"], strict=True):
+                found = np.unique(shingles(text, size, hashes))
+                if node == a:
+                    first = found
+                elif similar(first, found, threshold):
+                    links.append((a, node))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    return write_parquet(both.mapInPandas(check, "a long, b long"), f"{folder}/links")
+    return write_parquet(texts.mapInPandas(check, "a long, b long"), f"{folder}/links")
 
 
 def _candidates(signed: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -211,8 +232,9 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
     signed = write_parquet(_signatures(docs, size, threshold, _bucket_counts(docs, size)), f"{folder}/signatures")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     nodes = write_parquet(signed.where("node is not null").groupBy("node").agg(
-        F.min(order).alias("first"), F.first("min_hashes").alias("min_hashes"), F.first("typical").alias("typical")).select(
-        "node", F.struct("first.doc_id", "first.text_hash").alias("rep"), "min_hashes", "typical"), f"{folder}/nodes")
+        F.min(order).alias("first"), F.first("min_hashes").alias("min_hashes"), F.first("sketch").alias("sketch"),
+        F.first("typical").alias("typical")).select(
+        "node", F.struct("first.doc_id", "first.text_hash").alias("rep"), "min_hashes", "sketch", "typical"), f"{folder}/nodes")
 
     links = _verified(_neighbours(nodes), nodes, docs, size, threshold, f"{folder}/near")
     more = _verified(_candidates(signed, components(links), threshold), nodes, docs, size, threshold, f"{folder}/rest")
