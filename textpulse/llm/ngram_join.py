@@ -13,6 +13,10 @@ The join finds every such link that can join two groups:
 3. Prefix shingles that still occur in different groups give the remaining candidates. Members of a
    shingle's largest group are only compared with the others, never with each other. A pair is
    verified once it shares as many prefix shingles as the smaller of its two ``m``.
+4. Large families of texts that differ a little too much share common shingles with each other, too.
+   Step 2 leaves the number of shingles that each node shares with its typical node, and those it
+   does not share. Where the first are too few for a link, two nodes of one family can only link
+   through the second, so they meet on those alone.
 
 Verification compares the whole sets. Buckets and filters only decide what is compared, so they
 cost time when they fill up, but lose no link.
@@ -26,7 +30,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.llm.components import components
@@ -137,8 +141,14 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
         F.col("to.node").alias("a"), F.col("node").alias("b"))
 
 
+def _least_shared(a: str, b: str, threshold: Fraction) -> Column:
+    """What two sets of these sizes must share to link; the small allowance keeps rounding on the safe side."""
+    return F.ceil((F.col(a) + F.col(b)) * (threshold.numerator / (threshold.numerator + threshold.denominator)) - 1e-6)
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, threshold: Fraction, folder: str) -> DataFrame:
-    """The pairs whose whole sets reach the threshold.
+    """Each pair with ``linked`` (whether the whole sets reach the threshold), ``inside`` (number of shared shingles)
+    and ``outside`` (the shingles of ``b`` that ``a`` lacks).
 
     The pairs of a node ``a`` are dealt into groups of bounded size. Each group receives the text of
     ``a`` once, in front of the texts to compare it with.
@@ -166,15 +176,42 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, th
                 found = np.unique(shingles(text, size, hashes))
                 if node == a:
                     first = found
-                elif similar(first, found, threshold):
-                    links.append((a, node))
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+                else:
+                    outside = np.setdiff1d(found, first, assume_unique=True)
+                    links.append((a, node, similar(first, found, threshold), len(found) - len(outside), outside.view(np.int64)))
+            yield pd.DataFrame(links, columns=["a", "b", "linked", "inside", "outside"])
+
+    return write_parquet(texts.mapInPandas(check, "a long, b long, linked boolean, inside long, outside array<long>"), f"{folder}/checked")
+
+
+def _families(checked: DataFrame) -> DataFrame:
+    """(node, hub, inside, outside): for each compared node, the typical node that was compared with most others.
+
+    Such a node is its own hub, unless it was compared with one that has more members.
+    """
+    sizes = checked.groupBy(F.col("a").alias("hub")).agg(F.count(F.lit(1)).alias("members"))
+    own = sizes.select(F.col("hub").alias("node"), "hub", "members", F.lit((1 << 31) - 1).cast("long").alias("inside"),
+                       F.array().cast("array<long>").alias("outside"))
+    rows = checked.select(F.col("b").alias("node"), F.col("a").alias("hub"), "inside", "outside").join(sizes, "hub").select(own.columns)
+    return rows.unionByName(own).groupBy("node").agg(F.max(F.struct("members", "hub", "inside", "outside")).alias("best")).select(
+        "node", "best.hub", "best.inside", "best.outside")
+
 
-    return write_parquet(texts.mapInPandas(check, "a long, b long"), f"{folder}/links")
+def _across_groups(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, Column]:
+    """Two sides and a condition that join the rows of equal keys in different groups.
 
+    The members of a key's largest group stand on one side only, so they never meet each other.
+    """
+    sizes = rows.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component"))["component"].alias("largest")).where("groups > 1")
+    rows = rows.join(sizes.drop("groups"), keys)
+    named = lambda side: [F.col(c).alias(f"{c}_{side}") for c in rows.columns if c not in (*keys, "largest")]
+    apart = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("largest")) | (F.col("node_a") < F.col("node_b")))
+    return rows.where("component != largest").select(*keys, *named("a")), rows.select(*keys, "largest", *named("b")), apart
 
-def _candidates(signed: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of nodes in different groups that share enough prefix shingles."""
+
+def _candidates(signed: DataFrame, groups: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of nodes in different groups that share enough prefix shingles, or enough of what their family lacks."""
     spark = signed.sparkSession
     # Copies of one set count as well here; their rows are the same and fall together below.
     keys = signed.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -196,24 +233,31 @@ def _candidates(signed: DataFrame, groups: DataFrame, threshold: Fraction) -> Da
     rows = signed.where("node is not null").select("node", "prefix").mapInPandas(select, "key long, node long, place int").distinct()
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rows = write_parquet(rows, new_output_dir(spark, "ngram-postings"))
-    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-        F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component"))["component"].alias("largest")).where("groups > 1")
-    # Only shingles in different groups are left, and only their nodes need the numbers for the comparison.
-    rows = rows.join(sizes, "key").join(signed.where("node is not null").select("node", "n_shingles", "matches").distinct(), "node")
-    columns = ("node", "place", "n_shingles", "matches", "component")
-    a = rows.where("component != largest").select("key", *(F.col(c).alias(f"{c}_a") for c in columns))
-    b = rows.select("key", "largest", *(F.col(c).alias(f"{c}_b") for c in columns))
-    # What two sets of these sizes must share; the small allowance keeps rounding on the safe side.
-    shared = F.ceil((F.col("n_shingles_a") + F.col("n_shingles_b")) * (threshold.numerator / (threshold.numerator + threshold.denominator)) - 1e-6)
-    asked = F.least("matches_a", "matches_b")
+    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    facts = signed.where("node is not null").select("node", "n_shingles", "matches").distinct().join(families, "node", "left")
+    # Only shingles in different groups are left, and only their nodes need the facts for the comparison.
+    rows = write_parquet(rows.join(mixed, "key").join(facts.drop("outside"), "node"), new_output_dir(spark, "ngram-postings"))
+    # A shingle that only one family has can't link the nodes that share too little with it.
+    within = rows.groupBy("key").agg(F.min("n_shingles").alias("n_least"), (
+        (F.count("hub") == F.count(F.lit(1))) & (F.min("hub") == F.max("hub"))).alias("one_family"))
+    rows = rows.join(within, "key").where(~F.col("one_family") | (F.col("inside") >= _least_shared("n_shingles", "n_least", threshold))).drop(
+        "n_least", "one_family")
+    a, b, apart = _across_groups(rows, ["key"])
+    shared, asked = _least_shared("n_shingles_a", "n_shingles_b", threshold), F.least("matches_a", "matches_b")
+    inside = F.least("inside_a", "inside_b")
+    elsewhere = F.coalesce((F.col("hub_a") == F.col("hub_b")) & (inside < shared), F.lit(False))
     # For known sizes the prefixes are shorter: of near copies that differ too much, only their own rare shingles are left.
-    near = ((F.col("component_a") != F.col("component_b"))
-            & (F.col("place_a") <= F.col("n_shingles_a") - shared + asked) & (F.col("place_b") <= F.col("n_shingles_b") - shared + asked)
-            & ((F.col("component_b") == F.col("largest")) | (F.col("node_a") < F.col("node_b"))))
-    return (a.join(b, "key").where(near)
-            .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared"), F.min(asked).alias("asked"))
-            .where("shared >= asked").select("a", "b"))
+    near = (apart & ~elsewhere
+            & (F.col("place_a") <= F.col("n_shingles_a") - shared + asked) & (F.col("place_b") <= F.col("n_shingles_b") - shared + asked))
+    pair = [F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")]
+    found = a.join(b, "key").where(near).groupBy(*pair).agg(F.count(F.lit(1)).alias("n"), F.min(asked).alias("least"))
+
+    rest = facts.where("hub is not null").join(groups, "node", "left").select(
+        "node", "n_shingles", "inside", "hub", F.coalesce("component", "node").alias("component"), F.explode("outside").alias("key"))
+    a, b, apart = _across_groups(rest, ["hub", "key"])
+    family = a.join(b, ["hub", "key"]).where(apart & (inside < shared)).groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n"), F.min(shared - inside).alias("least"))
+    return found.unionByName(family).where("n >= least").select("a", "b")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -236,8 +280,10 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
         F.first("typical").alias("typical")).select(
         "node", F.struct("first.doc_id", "first.text_hash").alias("rep"), "min_hashes", "sketch", "typical"), f"{folder}/nodes")
 
-    links = _verified(_neighbours(nodes), nodes, docs, size, threshold, f"{folder}/near")
-    more = _verified(_candidates(signed, components(links), threshold), nodes, docs, size, threshold, f"{folder}/rest")
+    checked = _verified(_neighbours(nodes), nodes, docs, size, threshold, f"{folder}/near")
+    links = checked.where("linked").select("a", "b")
+    more = _candidates(signed, components(links), _families(checked), threshold)
+    more = _verified(more, nodes, docs, size, threshold, f"{folder}/rest").where("linked").select("a", "b")
     groups = components(links.unionByName(more))
 
     named = nodes.join(groups, "node", "left").select("node", "rep", F.coalesce("component", "node").alias("component"))
