@@ -43,10 +43,10 @@ def document_frequencies(tf: DataFrame, n_docs: int, min_df: float = 1, max_df:
         "term", "df", (F.col("df") / F.lit(n_docs)).alias("df_share"), "cf")
 
 
-def vocabulary(tf: DataFrame, n_docs: int, size: int = 10_000, max_df: float = 0.9) -> DataFrame:
+def vocabulary(tf: DataFrame, n_docs: int, size: int = 10_000, max_df: float = 0.9, min_df: int = 1) -> DataFrame:
     """(term, term_index, cf, df): the ``size`` most frequent terms (total count desc, then term)
-    among terms in at most ``max_df`` of the documents."""
-    dfs = document_frequencies(tf, n_docs, 1, max_df)
+    among terms in at least ``min_df`` documents and at most a share of ``max_df`` of them."""
+    dfs = document_frequencies(tf, n_docs, min_df, max_df)
     top = top_k(dfs, [F.col("cf").desc(), F.col("term")], size, rank_col="r")
     return top.select("term", (F.col("r") - 1).cast("int").alias("term_index"), "cf", "df")
 

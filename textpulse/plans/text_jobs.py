@@ -6,14 +6,14 @@ one document per tweet_id (the smallest text when an id has several rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
 from textpulse.operators import features as ft
 from textpulse.operators.ranking import global_rank
 from textpulse.sources import corpus
-from textpulse.sources.tables import read_table
+from textpulse.sources.tables import new_output_dir, read_table, write_parquet
 
 VOCAB_SIZE = 10_000
 VOCAB_MAX_DF = 0.9
@@ -54,9 +54,8 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
         "tweet_id", tx.remove_words(tx.word_tokens("tweet_text"), stop).alias("tokens"))
 
 
-def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens mapped to lemmas through the lemma table; only content words kept."""
-    lemmas = read_table(spark, data_dir, "lemmas")
+def content_lemmas(tokens: Column, lemmas: DataFrame) -> Column:
+    """Tokens mapped to lemmas through the lemma table; words of the table that carry no content are dropped."""
     rows = lemmas.select("token", "lemma", "pos").collect()
     content = {"NOUN", "ADJ", "VERB", "ADV"}
     table = F.create_map(*[x for r in rows for x in (F.lit(r["token"]), F.struct(F.lit(r["lemma"]).alias("l"),
@@ -65,9 +64,51 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     def lookup(t):
         hit = F.coalesce(F.element_at(table, t), F.element_at(table, F.lower(t)))
         return F.when(hit.isNull(), F.struct(F.lower(t).alias("l"), F.lit(True).alias("k"))).otherwise(hit)
-    mapped = F.transform(tx.lemma_tokens("tweet_text"), lookup)
+    return F.transform(F.filter(F.transform(tokens, lookup), lambda m: m["k"]), lambda m: m["l"])
+
+
+def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmas of the content words of each text."""
+    lemmas = read_table(spark, data_dir, "lemmas")
     return _rows_with_text(spark, data_dir).select(
-        "tweet_id", F.transform(F.filter(mapped, lambda m: m["k"]), lambda m: m["l"]).alias("lemmas"))
+        "tweet_id", content_lemmas(tx.lemma_tokens("tweet_text"), lemmas).alias("lemmas"))
+
+
+# Words of links and markup that say nothing about a topic.
+LINK_WORDS = ("www", "tinyurl", "com", "https", "http", "amp", "bit", "bitly")
+
+
+def with_phrases(words: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Append to each word list the same list with phrases merged, read from the left.
+
+    ``words``: a stored table of (row, words), ``phrases``: (token_a, token_b). Adds ``tokens``.
+    """
+    pairs = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, 1 << 30).alias("b"))
+    found = words.select("row", F.posexplode(pairs).alias("at", "p")).join(
+        phrases, (F.col("p.a") == F.col("token_a")) & (F.col("p.b") == F.col("token_b"))).groupBy("row").agg(
+        F.array_sort(F.collect_list("at")).alias("found"))
+    # A word that ends one phrase can't begin the next.
+    none = F.array().cast("array<int>")
+    merged_at = F.aggregate(F.coalesce("found", none), none, lambda taken, at: F.when(
+        F.array_contains(taken, at - 1), taken).otherwise(F.array_append(taken, at)))
+    marked = words.join(found, "row", "left").withColumn("merged_at", merged_at)
+    merged = F.transform("words", lambda w, i: F.when(
+        F.array_contains("merged_at", i), F.concat(w, F.lit("_"), F.get("words", i + 1))).when(
+        ~F.array_contains("merged_at", i - 1), w))
+    return marked.withColumn("tokens", F.concat("words", F.filter(merged, lambda w: w.isNotNull()))).drop("found", "merged_at", "row")
+
+
+def phrase_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the event posts for topic modelling, followed by the same words with strong collocations merged."""
+    stop = [*ft.stop_set(read_table(spark, data_dir, "stop_words")), *LINK_WORDS]
+    text = F.regexp_replace(F.lower("tweet_text"), "<[^>]+>", "")
+    text = F.regexp_replace(F.regexp_replace(text, r"\p{Punct}", " "), "[0-9]", "")
+    words = F.filter(F.split(text, r"(?U)\s+"), lambda w: F.length(w) >= 3)
+    rows = read_table(spark, data_dir, "event_posts").where("tweet_text is not null").select(
+        "tweet_id", tx.remove_words(words, stop).alias("words"))
+    rows = write_parquet(rows.withColumn("row", F.monotonically_increasing_id()), new_output_dir(spark, "phrase-words"))
+    phrases = ft.collocation_scores(rows.select(F.col("words").alias("tokens")), 20, 10.0)
+    return with_phrases(rows, phrases.select("token_a", "token_b")).select("tweet_id", "words", "tokens")
 
 
 def ngram_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators import topics as tp
+from textpulse.sources.corpus import text_documents
 from textpulse.sources.tables import read_table
 
 
@@ -29,6 +30,17 @@ def representative_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.join(texts, "tweet_id", "left").select("disaster_type", "topic", "tweet_id", "weight", "text")
 
 
+def length_stats_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character-length statistics of the documents of each dominant topic."""
+    texts = text_documents(read_table(spark, data_dir, "labelled_posts"))
+    docs = dominant_topic(spark, data_dir).join(texts, "tweet_id").withColumn("len", F.length("tweet_text"))
+    points = F.percentile(F.col("len").cast("double"), F.array(F.lit(0.5), F.lit(0.01), F.lit(0.99)))
+    stats = docs.groupBy("disaster_type", "topic").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.avg("len").alias("mean_len"), F.stddev_pop("len").alias("std_len"), points.alias("q"))
+    return stats.select("disaster_type", "topic", "n_docs", "mean_len", F.col("q")[0].alias("median_len"), "std_len",
+                        F.col("q")[1].alias("q01_len"), F.col("q")[2].alias("q99_len"))
+
+
 def _split_mixtures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     mix = read_table(spark, data_dir, "doc_topics")
     split = read_table(spark, data_dir, "labelled_posts").groupBy("tweet_id").agg(F.min("split").alias("split"))
@@ -115,6 +127,13 @@ WITH r AS (SELECT tweet_id, disaster_type, mixture,
 SELECT tweet_id, disaster_type, (list_position(rm, list_max(rm)) - 1)::INT AS topic,
        round(mixture[list_position(rm, list_max(rm))]::DECIMAL(18, 6), 4)::DOUBLE AS contribution FROM r"""
 
+LENGTH_STATS_PER_TOPIC_SQL = "WITH topics AS (" + DOMINANT_TOPIC_SQL + """),
+texts AS (SELECT tweet_id, min(tweet_text) AS text FROM labelled_posts WHERE tweet_text IS NOT NULL GROUP BY 1)
+SELECT disaster_type, topic, count(*) AS n_docs, avg(length(text)) AS mean_len, quantile_cont(length(text), 0.5) AS median_len,
+       stddev_pop(length(text)) AS std_len, quantile_cont(length(text), 0.01) AS q01_len,
+       quantile_cont(length(text), 0.99) AS q99_len
+FROM topics JOIN texts USING (tweet_id) GROUP BY ALL"""
+
 CONFIDENT_TOPIC_ROWS_SQL = """
 SELECT tweet_id, disaster_type, (list_position(mixture, list_max(mixture)) - 1)::INT AS topic,
        list_max(mixture) AS max_weight
