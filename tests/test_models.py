@@ -127,3 +127,14 @@ def test_relevance_classifier_beats_the_majority_flag(spark, sf001):
         return 2 * tp / (n_true + n_pred) if n_true + n_pred else 0.0
     majority = 1 if sum(r["flag"] for r in rows) * 2 >= len(rows) else 0
     assert f1_of_one([r["predicted_flag"] for r in rows]) > f1_of_one([majority] * len(rows))
+
+
+def test_explanations_weigh_each_distinct_word_once(spark, sf0001):
+    weights = model_jobs.explain_prediction(spark, sf0001, 16).persist()
+    words = model_jobs.split_docs(spark, sf0001, "test").select("tweet_id", F.explode("terms").alias("token")).where(
+        "token not like '% %'").distinct()
+    assert weights.select("tweet_id", "token").exceptAll(words).isEmpty()
+    assert words.exceptAll(weights.select("tweet_id", "token")).isEmpty()
+    assert weights.where("isnan(weight) or weight is null").isEmpty()
+    predicted = model_jobs.train_text_classifier(spark, sf0001).select("tweet_id", "predicted_label")
+    assert weights.join(predicted, ["tweet_id", "predicted_label"], "left_anti").isEmpty()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from textpulse.operators import actions, graph, places, search
 from textpulse.operators.ranking import group_rank
 from textpulse.operators.topk import top_k_per_group
+from textpulse.plans import ingest_jobs
 
 
 def _rows(df, *cols):
@@ -122,3 +123,15 @@ def test_collocation_scores_equal_brute_force(spark):
     want = {p: s for p, s in want.items() if s > 0.02}
     assert want and set(got) == set(want)
     assert all(abs(got[p] - want[p]) < 1e-9 for p in want)
+
+
+def test_upserts_in_batches_equal_one_pass(spark, sf0001, tmp_path):
+    for table, job in (("authors", ingest_jobs.upsert_authors), ("post_labels", ingest_jobs.upsert_post_labels)):
+        rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        whole, current = job(spark, sf0001), None
+        for i in (2, 0, 1):
+            folder = str(tmp_path / f"{table}-{i}")
+            rows.where(F.pmod(F.xxhash64(*[c for c in rows.columns]), F.lit(3)) == i).write.parquet(f"{folder}/{table}.parquet")
+            spark.read.parquet(f"{sf0001}/raw_posts.parquet").select("post_id").write.parquet(f"{folder}/raw_posts.parquet")
+            current = job(spark, folder, current=current)
+        assert current.exceptAll(whole).isEmpty() and whole.exceptAll(current).isEmpty()

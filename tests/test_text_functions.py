@@ -66,15 +66,11 @@ def test_cleaning_modes(spark):
     # a made-up post
     text = "@aid_team FireTruck at http://x.example/aSb near Big River"
     df = spark.createDataFrame([(text,)], "t string")
-    strict, camel, letters, compat = df.select(
-        tx.clean_post_tokens("t"), tx.clean_post_tokens("t", "camel_all"), tx.clean_post_tokens("t", "letters"),
-        tx.clean_post_tokens("t", compat=True)).first()
+    strict, camel, letters = df.select(
+        tx.clean_post_tokens("t"), tx.clean_post_tokens("t", "camel_all"), tx.clean_post_tokens("t", "letters")).first()
     assert strict == ["fire", "truck", "near", "river"]
     assert camel == ["fire", "truck", "near", "big", "river"]
     assert "team" in letters and "near" in letters
-    # the older link rule removes from 'http' up to the next capital S
-    assert "near" in compat and "example" not in compat
-
 
 
 def test_bigrams_and_search_grams_equal_python_on_random_lists(spark):

@@ -50,7 +50,7 @@ def whitespace_tokens(text: Column | str) -> Column:
     return F.filter(F.split(_c(text), r"(?U)\s+"), lambda t: F.length(t) > 0)
 
 
-def clean_post_tokens(text: Column | str, mode: str = "strict", compat: bool = False) -> Column:
+def clean_post_tokens(text: Column | str, mode: str = "strict") -> Column:
     """Clean a post into lower-case word tokens for topic modelling and classic features.
 
     ``strict`` (default): drop handles (``@`` plus the following non-space characters), drop links
@@ -61,20 +61,14 @@ def clean_post_tokens(text: Column | str, mode: str = "strict", compat: bool = F
     ``camel_all``: as strict, but a space goes before every capital letter and words of three or
     more characters are kept. ``letters``: handles are not removed (only letters survive, so a
     handle's name stays as a word), otherwise as strict.
-
-    ``compat=True`` reproduces an older link rule that ran after letter stripping and removed
-    ``http`` plus every following character up to the next capital ``S`` or backslash.
     """
     if mode not in ("strict", "camel_all", "letters"):
         raise ValueError(f"unknown cleaning mode {mode!r}")
     t = _c(text)
     if mode != "letters":
         t = F.regexp_replace(t, r"(?U)@\S*", "")
-    if not compat:
-        t = F.regexp_replace(t, r"(?U)http\S*", "")
+    t = F.regexp_replace(t, r"(?U)http\S*", "")
     t = F.regexp_replace(t, r"[^a-zA-Z]", " ")
-    if compat:
-        t = F.regexp_replace(t, r"http[^\\S]*", "")
     if mode == "camel_all":
         t = F.regexp_replace(t, r"([A-Z])", " $1")
     else:

@@ -384,16 +384,19 @@ def explain_prediction(spark: SparkSession, data_dir: str, n_samples: int = 64)
     test = split_docs(spark, data_dir, "test")
     full = md.predictions(model, test.select("tweet_id", "terms"), ["tweet_id"]).select(
         "tweet_id", "predicted_label")
-    toks = test.select("tweet_id", F.array_distinct(F.filter("terms", lambda t: ~t.contains(" "))).alias("tokens"))
+    toks = test.select("tweet_id", F.filter("terms", lambda t: ~t.contains(" ")).alias("text_tokens")).withColumn(
+        "tokens", F.array_distinct("text_tokens"))
     samples = toks.join(full, "tweet_id").select(
-        "tweet_id", "predicted_label", "tokens", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("s"))
+        "tweet_id", "predicted_label", "text_tokens", "tokens", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("s"))
     def bit(t):
         h = F.md5(F.concat_ws(":", F.col("tweet_id").cast("string"), F.col("s").cast("string"), t))
         return F.conv(F.substring(h, 1, 1), 16, 10).cast("int") % 2
     mask = F.transform("tokens", lambda t: F.when(F.col("s") == 0, F.lit(1)).otherwise(bit(t)))
     samples = samples.withColumn("mask", mask)
-    kept = F.filter(F.arrays_zip(F.col("tokens").alias("t"), F.col("mask").alias("m")), lambda z: z["m"] == 1)
-    samples = samples.withColumn("terms", tx.with_bigrams(F.transform(kept, lambda z: z["t"])))
+    # A masked word goes wherever it stands; the repeats of the others stay.
+    samples = samples.withColumn("hidden", F.filter("tokens", lambda t, i: F.get("mask", i) == 0))
+    samples = samples.withColumn("kept", F.filter("text_tokens", lambda t: ~F.array_contains("hidden", t)))
+    samples = samples.withColumn("terms", tx.with_bigrams("kept"))
     samples = samples.withColumnRenamed("predicted_label", "explained_label")
     scored = md.predictions(model, samples, ["tweet_id", "explained_label", "tokens", "mask"])
     labels = F.array(*[F.lit(c) for c in sorted(mt.CLASSES)])

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.operators import topics as tp
 from textpulse.sources.corpus import text_documents
 from textpulse.sources.tables import read_table
 
+# Terms in a block of the nearest-term search: two blocks and their products take about 70 MB.
+BLOCK_TERMS = 2048
+
 
 def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant topic of each corpus document with its weight."""
@@ -74,36 +77,34 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Ten nearest terms of each term by cosine similarity of word vectors.
 
-    The normalised matrix of the vector table is broadcast, and each task
-    scores its own terms against it (no pair table is materialised).
+    The terms are dealt into blocks of about ``BLOCK_TERMS``. A task multiplies two blocks and keeps
+    the best ``n`` of the second for each term of the first.
     """
-    vectors = read_table(spark, data_dir, "word_vectors")
-    rows = vectors.select("term", "vector").collect()
-    terms = [r["term"] for r in rows]
-    mat = np.array([[float(x) for x in r["vector"]] for r in rows], dtype=np.float64)
-    norms = np.linalg.norm(mat, axis=1)
-    unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-    shared = spark.sparkContext.broadcast((terms, unit))
-
-    def score(batches):
-        names, u = shared.value
-        order = np.argsort(np.array(names, dtype=object), kind="stable")
-        rank_of = np.empty(len(names), dtype=np.int64)
-        rank_of[order] = np.arange(len(names))
-        index = {t: i for i, t in enumerate(names)}
-        for pdf in batches:
-            out = []
-            for t in pdf["term"]:
-                i = index[t]
-                sims = u @ u[i]
-                cand = [j for j in range(len(names)) if j != i]
-                cand.sort(key=lambda j: (-sims[j], rank_of[j]))
-                for r, j in enumerate(cand[:n], start=1):
-                    out.append((t, names[j], float(sims[j]), r))
-            yield pd.DataFrame(out, columns=["term", "neighbour", "similarity", "rank"])
-
-    schema = "term string, neighbour string, similarity double, rank int"
-    return vectors.select("term").mapInPandas(score, schema)
+    vectors = read_table(spark, data_dir, "word_vectors").select("term", F.col("vector").cast("array<double>").alias("vector"))
+    blocks = -(-vectors.count() // BLOCK_TERMS) or 1
+    own, all_blocks = F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int"), F.sequence(F.lit(0), F.lit(blocks - 1))
+    terms = vectors.select("*", own.alias("a"), F.explode(all_blocks).alias("b")).groupBy("a", "b")
+    others = vectors.select("*", own.alias("b"), F.explode(all_blocks).alias("a")).groupBy("a", "b")
+
+    def unit(rows: pd.DataFrame) -> np.ndarray:
+        x = np.stack(rows["vector"])
+        norms = np.linalg.norm(x, axis=1, keepdims=True)
+        return np.divide(x, norms, out=np.zeros_like(x), where=norms > 0)
+
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"term": [], "neighbour": [], "similarity": []})
+        right = right.sort_values("term")
+        likeness = unit(left) @ unit(right).T
+        # One more than needed, because a term finds itself as well.
+        at = np.argsort(-likeness, axis=1, kind="stable")[:, :n + 1]
+        found = pd.DataFrame({"term": np.repeat(left["term"].to_numpy(), at.shape[1]), "neighbour": right["term"].to_numpy()[at.ravel()],
+                              "similarity": np.take_along_axis(likeness, at, axis=1).ravel()})
+        return found[found["term"] != found["neighbour"]]
+
+    found = terms.cogroup(others).applyInPandas(best, "term string, neighbour string, similarity double")
+    order = Window.partitionBy("term").orderBy(F.col("similarity").desc(), "neighbour")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
 

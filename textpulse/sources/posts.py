@@ -2,8 +2,8 @@
 
 A post can be fetched by several search windows. Its *canonical* row is the one with the earliest
 ``fetched_at``, then the smallest ``search_kind``, then the smallest ``text`` (nulls last). The pick
-is a single hash aggregation on ``post_id`` with ``min_by`` (partial aggregation before the
-shuffle), which leaves the result hash-partitioned by ``post_id`` for later joins on that key.
+is a single aggregation on ``post_id`` (partial before the shuffle), which leaves the result
+hash-partitioned by ``post_id`` for later joins on that key.
 """
 
 from __future__ import annotations
@@ -14,27 +14,23 @@ from pyspark.sql import functions as F
 POST_COLUMNS = (
     "post_id", "author_id", "created_at", "text", "lang", "entities", "geo_tags", "search_kind", "fetched_at",
 )
-
-
-def canonical_key() -> Column:
-    """Ordering key of the canonical row: earliest fetch, smallest kind, smallest text (nulls last);
-    copies that tie there prefer a known creation time and language (earliest / smallest)."""
-    return F.struct(
-        F.col("fetched_at"), F.col("search_kind"), F.col("text").isNull(), F.col("text"),
-        F.col("created_at").isNull(), F.col("created_at"), F.col("lang").isNull(), F.col("lang"),
-    )
+# What decides between the fetched copies of a post, the smallest value first and unknown ones last.
+ORDER_COLUMNS = ("fetched_at", "search_kind", "text", "created_at", "lang")
 
 
 def canonical_posts(raw: DataFrame, columns: list[str] | tuple[str, ...] | None = None,
                     with_fetch_count: bool = False) -> DataFrame:
-    """One row per post_id: the canonical row's columns (only those asked for are read)."""
+    """One row per post_id: the canonical row's columns (only those asked for are read).
+
+    The row to keep is the smallest in the order of ``ORDER_COLUMNS`` and then of the other columns,
+    so each value, the text above all, is shuffled once, as part of the order.
+    """
     cols = [c for c in (columns or POST_COLUMNS) if c != "post_id"]
-    needed = set(cols) | {"fetched_at", "search_kind", "text", "created_at", "lang"}
-    payload = F.struct(*[F.col(c) for c in cols]).alias("row")
-    aggs = [F.min_by(payload, canonical_key()).alias("row")]
+    compared = dict.fromkeys([*ORDER_COLUMNS, *cols])
+    aggs = [F.min(F.struct(*[x for c in compared for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])).alias("row")]
     if with_fetch_count:
         aggs.append(F.count(F.lit(1)).alias("fetch_count"))
-    grouped = raw.select("post_id", *sorted(needed)).groupBy("post_id").agg(*aggs)
+    grouped = raw.groupBy("post_id").agg(*aggs)
     out = grouped.select("post_id", *[F.col("row")[c].alias(c) for c in cols],
                          *(["fetch_count"] if with_fetch_count else []))
     return out
