@@ -181,6 +181,17 @@ def test_fingerprints_estimate_weighted_similarity():
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.09
 
 
+def test_fingerprints_weigh_lines_repeated_hundreds_of_times():
+    hashes, errors = WordHashes(), defaultdict(list)
+    for seed in range(20):
+        line, other = (f" {prose(k, 10)}" * 500 for k in (1000 + seed, 2000 + seed))
+        own, common = (prose(k, 1000) for k in (3000 + seed, 4000 + seed))
+        for case, a, b in (("same line", common + line, own + line), ("other line", common + line, common + other)):
+            x, y = (Counter(shingles(t, 5, hashes).tolist()) for t in (a, b))
+            errors[case].append(fingerprints.likeness(*(fingerprints.sample(t, hashes) for t in (a, b))) - (x & y).total() / (x | y).total())
+    assert all(abs(np.mean(e)) < 0.03 and np.std(e) < 0.09 for e in errors.values())
+
+
 def test_each_document_meets_the_next_one(docs, texts):
     import hashlib
 

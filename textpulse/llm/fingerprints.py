@@ -1,10 +1,10 @@
 """Fingerprints of documents by consistent weighted sampling.
 
-A text's terms are its word shingles, weighted by their counts. A hash deals the terms into bins.
-In each bin, gamma-distributed values drawn from the term's own hash pick one term and a level of
-its weight. Two texts pick the same in a bin with a probability equal to the generalised Jaccard
-similarity of the bin's weights (sum of the smaller over sum of the larger), so the share of bins
-that agree estimates the similarity of the texts. Each term is drawn once, however many bins there are.
+A text's terms are its word shingles, weighted by their counts. A term of weight w takes part with its
+levels 1 to w. At each position of the fingerprint, every level of every term draws a number from its
+own hash and the least one is picked. Two texts pick the same with a probability equal to their
+generalised Jaccard similarity (sum of the smaller weights over sum of the larger), so the share of
+positions that agree estimates it.
 """
 
 from __future__ import annotations
@@ -19,43 +19,47 @@ from pyspark.sql import functions as F
 
 from textpulse.llm.shingles import WordHashes, mix, shingles
 
-BINS = 128
+POSITIONS = 128
 SHINGLE_WORDS = 5
+# Levels that draw for all positions together, which bounds the memory for long texts.
+BLOCK = 1 << 10
 # Buckets of ids per shuffle partition when documents are put beside the next one.
 BUCKETS_PER_PARTITION = 4
 _EMPTY = -1
 
 
-def _uniform(values: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two numbers in (0, 1) from each hash."""
-    drawn = mix(values + np.uint64(step))
-    return ((drawn >> np.uint64(32)) + 0.5) / 2 ** 32, ((drawn & np.uint64(0xFFFFFFFF)) + 0.5) / 2 ** 32
+_SEEDS = mix(np.arange(1, 2 * POSITIONS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, POSITIONS, 1)
+_FLIPS, _FACTORS = _SEEDS[0], _SEEDS[1] | np.uint32(1)
 
 
-def sample(text: str | None, hashes: WordHashes, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """What each bin picks, as 16 bits; -1 where a bin has no term."""
+def levels(text: str | None, hashes: WordHashes, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """32-bit hashes of all levels of a text's terms."""
     found, counts = np.unique(shingles(text, size, hashes), return_counts=True)
-    picked = np.full(BINS, _EMPTY)
-    if len(found):
-        scale, size_of, shift = -np.log(np.multiply(*_uniform(found, 1))), -np.log(np.multiply(*_uniform(found, 2))), _uniform(found, 3)[0]
-        level = np.floor(np.log(counts) / scale + shift)
-        value = np.log(size_of) - scale * (level - shift + 1)
-        bins = (mix(found) % np.uint64(BINS)).astype(np.int64)
-        order = np.lexsort((found, value, bins))
-        first = order[np.flatnonzero(np.diff(bins[order], prepend=-1))]
-        picked[bins[first]] = mix(found[first] + level[first].astype(np.int64).view(np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(48)
-    return picked
+    level = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return (mix(np.repeat(found, counts) + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(32)).astype(np.uint32)
+
+
+def sample(text: str | None, hashes: WordHashes, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """What each position picks, as 16 bits; -1 everywhere for a text without words."""
+    found = levels(text, hashes, size)
+    if not len(found):
+        return np.full(POSITIONS, _EMPTY)
+    least = np.full(POSITIONS, 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(found), BLOCK):
+        drawn = found[start:start + BLOCK] ^ _FLIPS
+        drawn *= _FACTORS
+        np.minimum(least, drawn.min(1), out=least)
+    return (mix(least.astype(np.uint64)) >> np.uint64(48)).astype(np.int64)
 
 
 def as_text(picked: np.ndarray) -> str:
-    """Four characters per bin: hexadecimal digits, or dots for an empty bin."""
+    """Four characters per position: hexadecimal digits, or dots for a text without words."""
     return "".join("...." if p == _EMPTY else f"{p:04x}" for p in picked.tolist())
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of agreeing bins among those that hold a term of either text; 1 for two texts without words."""
-    used = (a != _EMPTY) | (b != _EMPTY)
-    return float((a == b)[used].mean()) if used.any() else 1.0
+    """Share of agreeing positions; 1 for two texts without words."""
+    return float((a == b).mean())
 
 
 def fingerprint_documents(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
