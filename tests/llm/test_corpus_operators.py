@@ -242,3 +242,15 @@ def test_transcripts_keep_their_turns(spark):
     rows = chat.format_transcripts(spark.createDataFrame([(1, None), (2, " "), (3, "Human: hi\nAI: hello")], "roles int, text string")).collect()
     assert [r["roles"] for r in rows] == [[], [], ["user", "assistant"]]
     assert rows[2]["chat"] == "<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\n<|end|>\n"
+
+
+@pytest.mark.parametrize("markers", [("User: ", "Assistant: "), ("### Instruction:\n", "### Response:\n"), ("<|user|>\n", "<|assistant|>\n"),
+                                     ("Q: ", "A: "), ("Alice: ", "Bob: ")])
+def test_transcripts_keep_all_text_of_messages(markers):
+    # Made-up chat turns with lines that look like speaker markers.
+    turns = [("user", "How do I read a file?\n\nContext: it is large.\nhttp://example.com/a"),
+             ("assistant", "Use open:\n\n    with open(p) as f:\n\n        f.read()\n\n## Usage\n**Important** close it.\nNote: it is slow.\nNote: it is safe."),
+             ("user", "What does this log mean?\n[INFO] started\n<div>\nError: none"),
+             ("assistant", "It started.\nWarning: keep the log.\nAnswer: all is well."), ("user", "Thanks?"), ("assistant", "Sure.\nNote: bye.")]
+    text = "\n\n".join(markers[role == "assistant"] + said for role, said in turns)
+    assert chat.parse_transcript(text) == turns

@@ -4,11 +4,14 @@ A transcript is plain text whose speakers are marked in some way, or not at all.
 reads it line by line: its states are the roles, each split into the first line of a turn and the
 lines that follow, and it observes the speaker marker, the length of the line and question marks.
 The Viterbi path gives every line its role, also where a marker is missing or names a person.
+Only markers of the transcript's speakers are taken off. A message may hold lines that look like
+markers ("Note: ...", "## Usage", "<div>"), and they stay text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,7 @@ SPEAKERS = {
 LONG_LINE = 300
 
 # A name before a colon, or a decorated name such as "### Response" or "<|user|>" with or without one.
-_MARKER = re.compile(r"\s*(?:([^\W\d_]+)\s*:|(?:#{2,}|\*\*|\[|<\|?)\s*([^\W\d_]+)\s*(?:\*\*|\]|\|?>)?\s*:?(?=\s|$))\s*")
+_MARKER = re.compile(r"\s*(?:([^\W\d_]+)\s*:|(#{2,}|\*\*|\[|<\|?)\s*([^\W\d_]+)\s*(?:\*\*|\]|\|?>)?\s*:?(?=\s|$)) ?")
 
 # Chance of each marker kind (its own role, another role, an unknown name, none) on first and on later lines.
 _FIRST, _LATER = np.log([0.80, 0.005, 0.095, 0.10]), np.log([0.002, 0.002, 0.016, 0.98])
@@ -40,12 +43,35 @@ for _role in range(3):
     _STEPS[[_role, _role + 3], _role + 3] = np.log(1 - _ENDS)
 
 
-def read_marker(line: str) -> tuple[str | None, str]:
-    """Speaker marker of a line (a role, "name" for an unknown one, or None) and the text behind it."""
+def read_marker(line: str) -> tuple[tuple[str, str] | None, str]:
+    """What looks like a speaker marker (its decoration and lower-case name, or None) and the text behind it."""
     found = _MARKER.match(line)
     if not found:
         return None, line
-    return SPEAKERS.get((found[1] or found[2]).lower(), "name"), line[found.end():]
+    name, rest = (found[1] or found[3]).lower(), line[found.end():]
+    if name not in SPEAKERS and rest and not found[0].endswith(" "):  # as in "http://"
+        return None, line
+    return (found[2] or "", name), rest
+
+
+def find_speakers(markers: list[tuple[str, str]]) -> dict[tuple[str, str], str]:
+    """The markers that speakers of a transcript have, with their role ("name" for a person).
+
+    Each role has the marker that comes first; in a transcript that opens with a recurring person it
+    must recur too. Where user or assistant has none, names that recur and take turns with others
+    are speakers.
+    """
+    seen, speakers = Counter(markers), {}
+    persons = bool(markers) and markers[0][1] not in SPEAKERS and seen[markers[0]] > 1
+    for marker in markers:
+        role = SPEAKERS.get(marker[1])
+        if role and role not in speakers.values() and seen[marker] > persons:
+            speakers[marker] = role
+    if not {"user", "assistant"} <= set(speakers.values()):
+        taken = [m for m in markers if m in speakers or seen[m] > 1 and m[1] not in SPEAKERS]
+        in_a_row = Counter(a for a, b in zip(taken, taken[1:], strict=False) if a == b)
+        speakers |= {m: "name" for m in taken if m not in speakers and 3 * in_a_row[m] < seen[m]}
+    return speakers
 
 
 def _observed(marker: str | None, text: str) -> np.ndarray:
@@ -55,10 +81,15 @@ def _observed(marker: str | None, text: str) -> np.ndarray:
 
 
 def parse_transcript(text: str | None) -> list[tuple[str, str]]:
-    """(role, text) of every turn; blank lines only separate."""
-    lines = [(line, *read_marker(line)) for line in (text or "").split("\n") if line.strip()]
-    if not lines:
+    """(role, text) of every turn; blank lines around a turn's text only separate."""
+    every = (text or "").split("\n")
+    at = [k for k, line in enumerate(every) if line.strip()]
+    if not at:
         return []
+    read = [read_marker(every[k]) for k in at]
+    speakers = find_speakers([marker for marker, _ in read if marker])
+    lines = [(every[k], speakers[marker], rest) if marker in speakers else (every[k], None, every[k])
+             for k, (marker, rest) in zip(at, read, strict=True)]
     score = np.concatenate([np.log(_START), np.full(3, -np.inf)]) + _observed(*lines[0][1:])
     back = np.zeros((len(lines), 6), np.int8)
     for k, (_, marker, rest) in enumerate(lines[1:], 1):
@@ -70,11 +101,12 @@ def parse_transcript(text: str | None) -> list[tuple[str, str]]:
         states.append(state)
         state = int(back[k, state])
     turns: list[tuple[str, list[str]]] = []
-    for state, (line, _, rest) in zip(reversed(states), lines, strict=True):
+    for k, (state, (line, _, rest)) in enumerate(zip(reversed(states), lines, strict=True)):
         if state < 3:
-            turns.append((ROLES[state], [rest] if rest else []))
+            turns.append((ROLES[state], [rest] if rest.strip() else []))
         else:
-            turns[-1][1].append(line)
+            found = turns[-1][1]
+            found += [*every[at[k - 1] + 1:at[k]], line] if found else [line]
     return [(role, "\n".join(found)) for role, found in turns]
 
 
