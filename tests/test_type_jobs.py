@@ -23,6 +23,16 @@ def test_disaster_types_beat_the_commonest_kind(spark, sf001):
     assert sum(r["kind"] == r["predicted_type"] for r in rows) > commonest
 
 
+def test_type_classifier_keeps_every_term_of_three_documents(spark):
+    n = 270_000
+    docs = spark.range(6).select(
+        F.col("id").alias("tweet_id"), F.when(F.col("id") < 3, "fire").otherwise("flood").alias("disaster_type"),
+        F.when(F.col("id") < 3, F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: F.concat(F.lit("t"), k.cast("string"))))
+        .otherwise(F.array(F.lit("water"), F.concat(F.lit("once"), F.col("id").cast("string")))).alias("terms"))
+    model = type_jobs.fit_type_classifier(docs, ("fire", "flood"), 3)
+    assert set(model.stages[0].vocabulary) == {"water", *(f"t{k}" for k in range(1, n + 1))}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_gaussian_naive_bayes_equals_the_formula(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

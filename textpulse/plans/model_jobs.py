@@ -44,7 +44,7 @@ ROWS_PER_FIT_PARTITION = 50_000
 
 
 # Bumped whenever the layout or fitting of a saved pipeline changes, so older saves are not reused.
-MODEL_FORMAT = 3
+MODEL_FORMAT = 4
 
 
 def _fs_path(spark: SparkSession, path: str):
