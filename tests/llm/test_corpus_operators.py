@@ -233,6 +233,20 @@ def test_notices_are_found_anywhere_in_a_text(spark):
     assert found == {(i, notices[i % len(notices)][0]) for i in range(66)}
 
 
+def test_licenses_are_found_in_parts_and_in_any_reference(spark):
+    texts = licenses.all_notices()
+    whole = [n for n in texts if n not in licenses.NOTICES]
+    rows = [(n, f"{prose(1, 60)} {texts[n]} {prose(2, 60)}") for n in whole]
+    later = {n: " ".join(texts[n].split()[-1200:-800]) for n in ("Apache-2.0", "MPL-2.0", "LGPL-2.1", "CC-BY-SA-4.0")}
+    rows += [(n, f"{prose(3, 60)} {part} {prose(4, 60)}") for n, part in later.items()]
+    rows += [("MIT reference", "Licensed under the MIT License"), ("MIT reference", "This code is available under an MIT license."),
+             ("LGPL reference", "under the GNU Lesser General Public License"), ("EPL reference", "published under the Eclipse Public License"),
+             ("Apache-2.0 reference", "Distributed under the Apache License, Version 2.0"), ("CC0-1.0 reference", "It is CC0 1.0.")]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["notice"]) for r in licenses.find_notices(table).collect())
+    assert found == [(i, n) for i, (n, _) in enumerate(rows)]
+
+
 def test_transcripts_keep_their_turns(spark):
     # Made-up chat turns.
     turns = [("user", "How do I sort a list?"), ("assistant", "Call sorted.\nIt returns a new list."), ("user", "And in place?"), ("assistant", "Use sort.")]
