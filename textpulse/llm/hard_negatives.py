@@ -2,7 +2,7 @@
 
 Vectors are scaled to whole numbers, so all scores are exact. A block of vectors is kept as one-bit
 codes: the signs of the rotated vector, with the vector's alignment to them, then the signs of what
-that leaves, and so on. Popcounts of these codes against the bits of an anchor estimate its score with
+that leaves after another rotation, and so on. Popcounts of these codes against the bits of an anchor estimate its score with
 every vector. By Cauchy-Schwarz the true score differs from the estimate by at most the anchor's length
 times the length of the last rest. Only vectors whose interval can reach the result are scored.
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from textpulse.sources.tables import new_output_dir, write_parquet
 
 # Codes per vector: each leaves about 0.6 of the length that the one before left. Bits per component of an anchor.
-CODES = 5
-ANCHOR_BITS = 6
+CODES = 6
+ANCHOR_BITS = 7
 BLOCK_ROWS = 8192
 BLOCK_ANCHORS = 32768
 
@@ -38,33 +38,33 @@ class SignCodes:
 
     def __init__(self, vectors: np.ndarray):
         size = vectors.shape[1]
-        self.vectors = vectors
+        self.vectors, self.codes, self.aligned = vectors, [], []
         self.rotation = np.linalg.qr(np.random.default_rng(11).standard_normal((size, size)))[0]
-        rest = vectors @ self.rotation
-        self.length = np.linalg.norm(rest, axis=1)
-        self.codes, self.aligned = [], []
+        rest = vectors.astype(float)
         for _ in range(CODES):
+            rest = rest @ self.rotation
             signs, aligned = rest >= 0, np.abs(rest).mean(1)
             self.codes.append(_packed(signs))
             self.aligned.append(aligned)
             rest = rest - np.where(signs, aligned[:, None], -aligned[:, None])
-        self.rest = np.linalg.norm(rest, axis=1)
+        # The last term covers the rounding of the floating-point numbers.
+        self.rest = np.linalg.norm(rest, axis=1) + 1e-9 * np.linalg.norm(vectors.astype(float), axis=1)
 
     def bounds(self, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest inner product that each vector can have with an anchor."""
-        turned = anchor @ self.rotation
-        low, top = turned.min(), (1 << ANCHOR_BITS) - 1
-        step = (turned.max() - low) / top or 1.0
-        whole = np.rint((turned - low) / step).astype(np.int64)
-        near = low + step * whole
-        planes = _packed((whole >> np.arange(ANCHOR_BITS)[:, None] & 1).astype(bool))
-        estimate = np.zeros(len(self.vectors))
+        turned, top = anchor.astype(float), (1 << ANCHOR_BITS) - 1
+        estimate, reach = np.zeros(len(self.vectors)), np.linalg.norm(turned) * self.rest
         for codes, aligned in zip(self.codes, self.aligned, strict=True):
+            turned = turned @ self.rotation
+            low = turned.min()
+            step = (turned.max() - low) / top or 1.0
+            whole = np.rint((turned - low) / step).astype(np.int64)
+            planes = _packed((whole >> np.arange(ANCHOR_BITS)[:, None] & 1).astype(bool))
             ones = np.bitwise_count(codes).sum(1, dtype=np.int64)
             summed = sum(np.bitwise_count(codes & plane).sum(1, dtype=np.int64) << b for b, plane in enumerate(planes))
+            near = low + step * whole
             estimate += aligned * (2 * (low * ones + step * summed) - near.sum())
-        # The last term covers the rounding of the floating-point numbers.
-        reach = np.linalg.norm(near) * self.rest + (np.linalg.norm(turned - near) + 1e-9 * np.linalg.norm(turned)) * self.length
+            reach += aligned * np.abs(turned - near).sum()
         return estimate - reach, estimate + reach
 
 
