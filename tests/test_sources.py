@@ -2,8 +2,9 @@
 
 import os
 import tempfile
+from collections import Counter
 
-from textpulse.sources.tables import read_delimited, read_typed_corpus, write_delimited
+from textpulse.sources.tables import read_corpus_files, read_delimited, read_typed_corpus, write_corpus_files, write_delimited
 
 
 def test_tab_separated_corpus_round_trip(spark):
@@ -37,3 +38,28 @@ def test_arrays_are_written_as_json(spark):
     write_delimited(df, out)
     back = read_delimited(spark, out, "post_id bigint, locations string")
     assert back.first()["locations"] == '["Port Kai","Lowa"]'
+
+
+# Texts made up to hold everything that a separated file could break on.
+AWKWARD = ["a\tb", "\t", '"', '""', 'a"b', '"a"', "\\", '\\"', "a\\", "\\N", "\n", "a\nb", "\r", "a\rb", "\r\n", "a\r\n", " lead", "trail ", " ", "", None,
+           "\x00", "a\x00b", "\ufeffbom", "\u2028", "\x85x", "#c", "é😀", "null", "tweet_text", "x" * 200_000, '"\n"\t"', "\x0b\x0c", "a\"\r\n\"b"]
+
+
+def test_corpus_files_give_back_every_text(spark):
+    rows = [(i, text, AWKWARD[7 * i % len(AWKWARD)], "fire" if i % 3 else "mud_slide", "train" if i % 2 else "test") for i, text in enumerate(AWKWARD)]
+    rows += [rows[0], (None, None, None, "fire", "dev"), (None, "", "", "fire", "dev"), (None, "", None, "fire", "dev")]
+    df = spark.createDataFrame(rows, "tweet_id bigint, tweet_text string, class_label string, disaster_type string, split string")
+    out = os.path.join(tempfile.mkdtemp(prefix="tsv-test-"), "a+b c")
+    write_corpus_files(df, out)
+    back = read_corpus_files(spark, out)
+    assert back.schema.simpleString() == df.schema.simpleString()
+    assert Counter(map(tuple, back.collect())) == Counter(rows)
+
+
+def test_a_single_file_names_its_type_and_split(spark):
+    folder = tempfile.mkdtemp(prefix="tsv-test-")
+    for name, text in (("flood_dev.tsv", '7\t"two\nlines, ""quoted"""\tnot_humanitarian\n'), ("notes.tsv", "8\tplain\t\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write("tweet_id\ttweet_text\tclass_label\n" + text)
+    assert sorted(map(tuple, read_corpus_files(spark, folder).collect())) == [
+        (7, 'two\nlines, "quoted"', "not_humanitarian", "flood", "dev"), (8, "plain", None, None, None)]
