@@ -135,3 +135,23 @@ def test_upserts_in_batches_equal_one_pass(spark, sf0001, tmp_path):
             spark.read.parquet(f"{sf0001}/raw_posts.parquet").select("post_id").write.parquet(f"{folder}/raw_posts.parquet")
             current = job(spark, folder, current=current)
         assert current.exceptAll(whole).isEmpty() and whole.exceptAll(current).isEmpty()
+
+
+def test_posts_per_term_equal_brute_force_for_terms_of_several_words(spark):
+    rnd = random.Random(4)
+    words = ["Fire", "fire", "water", "near", "bridge", "the", "smoke", "Água"]
+    posts = [(i, " ".join(rnd.choices(words, k=rnd.randint(0, 9))).replace(" the ", ", the-"), rnd.choice(["en", "es", None])) for i in range(400)]
+    posts += [(900, None, "en"), (901, "", "en"), (902, "fire " * 5000, "en")]
+    terms = [("fire", t) for t in ("water", "near the bridge", "the Smoke", "água", "water water near", "!?", "absent", "fire")] + [("flood", "water")]
+    anchors = [("fire", "Fire", "en"), ("flood", "Near", "es")]
+
+    def holds(text, phrase):
+        clean = lambda t: " " + " ".join("".join(c if c.isalnum() else " " for c in t.lower()).split()) + " "
+        return text is not None and clean(phrase).strip() != "" and clean(phrase) in clean(text)
+
+    own = {kind: (word, lang) for kind, word, lang in anchors}
+    want = sorted((k, t, sum(holds(x, t) and holds(x, own[k][0]) and lang == own[k][1] for _, x, lang in posts)) for k, t in terms)
+    found = search.posts_per_term(spark.createDataFrame(posts, "post_id long, text string, lang string"),
+                                  spark.createDataFrame(terms, "search_kind string, term string"),
+                                  spark.createDataFrame(anchors, "search_kind string, anchor string, lang string"))
+    assert _rows(found, "search_kind", "term", "n_posts") == want
