@@ -71,6 +71,11 @@ def tfidf_stages(vocab: DataFrame, n_docs: int, input_col: str = "terms",
     idf = [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in rows]
     if not terms:
         raise ValueError("empty vocabulary: no training terms")
+    return weighting_stages(terms, idf, input_col, output_col)
+
+
+def weighting_stages(terms: list[str], idf: list[float], input_col: str = "terms", output_col: str = "features") -> list[Transformer]:
+    """Frozen transformers computing the L2-normalised products of term counts and the given weights."""
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol="_tf")
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_raw")
     norm = Normalizer(p=2.0, inputCol="_raw", outputCol=output_col)
