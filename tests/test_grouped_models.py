@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from textpulse.operators import features as ft
 from textpulse.operators import models as md
 from textpulse.operators.grouped_models import fit_and_predict
-from textpulse.plans import type_jobs
+from textpulse.plans import boosting_jobs, evaluation_jobs, type_jobs
 
 
 def test_joint_fit_predicts_as_separate_fits(spark):
@@ -57,3 +57,11 @@ def test_types_of_unseen_events_beat_the_commonest(spark, sf001):
         total[r["disaster_type"]] += r["n_posts"]
     assert sum(total.values()) == posts
     assert sum(r["n_correct"] for r in rows) > max(total.values())
+
+
+def test_boosted_trees_learn_with_every_round(spark, sf001):
+    rows = boosting_jobs.boosted_trees_classifier(spark, sf001)
+    scores = {r["round"]: r["f1_macro"] for r in spark.read.parquet(
+        rows.inputFiles()[0].split("/round_")[0].removeprefix("file://") + "/scores").collect()}
+    assert scores[boosting_jobs.ROUNDS] >= scores[1] > evaluation_jobs.dummy_baseline(spark, sf001).first()["f1_macro"]
+    assert rows.count() == rows.where("probability > 0 and probability <= 1 and predicted_label is not null").count() > 0

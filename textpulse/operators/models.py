@@ -24,11 +24,13 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
+    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
     OneVsRest,
+    OneVsRestModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import (
@@ -121,6 +123,12 @@ def random_forest(n_trees: int = 100, max_depth: int = 10) -> RandomForestClassi
     return RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=MODEL_SEED)
 
 
+def boosted_trees(rounds: int, parallelism: int, depth: int = 4) -> OneVsRest:
+    """Gradient-boosted trees, one series per class. Each round adds a tree that corrects the sum of those before."""
+    trees = GBTClassifier(maxIter=rounds, stepSize=0.1, maxDepth=depth, minInstancesPerNode=5, seed=MODEL_SEED)
+    return OneVsRest(classifier=trees, parallelism=parallelism)
+
+
 def naive_bayes() -> NaiveBayes:
     """Multinomial naive Bayes with add-one smoothing (features must be non-negative)."""
     return NaiveBayes(modelType="multinomial", smoothing=1.0)
@@ -160,6 +168,18 @@ def predictions(model: PipelineModel, docs: DataFrame, keep: list[str],
     return first.select(*first.columns, label.alias("predicted_label"), p.alias("probability"))
 
 
+def boosted_predictions(model: OneVsRestModel, docs: DataFrame, keep: list, classes: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns, predicted_label and its probability; the chances of the classes are scaled to a sum of 1."""
+    scored = docs
+    for i, trees in enumerate(model.models):
+        scored = trees.copy().setRawPredictionCol("_raw").setProbabilityCol(f"_chance_{i}").setPredictionCol("_own").transform(scored).drop("_raw", "_own")
+    chances = F.array(*[F.get(vector_to_array(F.col(f"_chance_{i}")), F.lit(1)) for i in range(len(model.models))])
+    total = F.aggregate("chances", F.lit(0.0), lambda a, b: a + b)
+    label, chance = labelled_prediction(F.col("chances"), classes)
+    named = scored.select(*keep, chances.alias("chances"))
+    return named.select(*named.columns[:-1], label.alias("predicted_label"), (chance / total).alias("probability"))
+
+
 def mean_probabilities(frames: list[DataFrame], key: str, keep: list[str]) -> DataFrame:
     """Average the ``probs`` arrays of several scored frames with the same rows (joined on key)."""
     base = frames[0].select(key, *keep, F.col("probs").alias("p0"))

@@ -1,20 +1,11 @@
-"""Topic-mixture operators: dominant topics, representative documents, nearest documents.
-
-Nearest neighbours in topic space are found exactly without comparing every query with every
-candidate: candidates are bucketed into a grid over [0, 1]^d, a query first probes its own and
-the adjacent cells, and only queries whose 5th distance is not yet proven (no 5 candidates, or a
-5th distance larger than the probed margin) probe a wider ring in the next round. Work per query
-is bounded by the occupancy of the probed cells, not by the size of the candidate set.
-"""
+"""Topic-mixture operators: dominant topics, representative documents, nearest documents."""
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.sources.tables import work_root
+from textpulse.operators.nearest import nearest_points
 
 
 def dominant_topic(mixtures: DataFrame) -> DataFrame:
@@ -42,68 +33,11 @@ def representative_docs(mixtures: DataFrame) -> DataFrame:
     ).select("disaster_type", F.col("topic").cast("int").alias("topic"), "b.tweet_id", "b.weight")
 
 
-def _offsets(d: int, m: int) -> list[list[int]]:
-    return [list(o) for o in itertools.product(range(-m, m + 1), repeat=d)]
-
-
-def _euclid(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
-
-
-def nearest_documents(queries: DataFrame, candidates: DataFrame, k: int = 5, per_dim_target: float = 8.0) -> DataFrame:
+def nearest_documents(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Exact k nearest candidates of the same disaster_type by Euclidean distance (ties by id).
 
     ``queries`` and ``candidates`` hold (tweet_id, disaster_type, mixture). Returns
     (query_id, neighbour_id, distance, rank).
     """
-    spark = queries.sparkSession
-    dims = {r["disaster_type"]: (r["d"], r["n"]) for r in candidates.groupBy("disaster_type").agg(
-        F.max(F.size("mixture")).alias("d"), F.count(F.lit(1)).alias("n")).collect()}
-    if not dims:
-        return spark.createDataFrame([], "query_id bigint, neighbour_id bigint, distance double, rank int")
-    # Grid resolution per type: about per_dim_target candidates per occupied cell.
-    grid = {t: max(1, int((n / per_dim_target) ** (1.0 / max(d, 1)))) for t, (d, n) in dims.items()}
-    g_map = F.create_map(*[x for t, g in grid.items() for x in (F.lit(t), F.lit(g))])
-
-    def cell(vec: Column) -> Column:
-        g = F.element_at(g_map, F.col("disaster_type"))
-        return F.transform(vec, lambda x: F.least(F.floor(x * g), g - 1).cast("int"))
-
-    cand = candidates.select("disaster_type", F.col("tweet_id").alias("neighbour_id"),
-                             F.col("mixture").alias("cvec")).withColumn("cell", cell(F.col("cvec")))
-    pending = queries.select("disaster_type", F.col("tweet_id").alias("query_id"),
-                             F.col("mixture").alias("qvec")).withColumn("qcell", cell(F.col("qvec")))
-    max_grid = max(grid.values())
-    results = []
-    m = 1
-    while True:
-        offs = {d: _offsets(d, m) for d in {d for d, _ in dims.values()}}
-        off_map = F.create_map(*[x for d, o in offs.items() for x in (F.lit(d), F.array(*[
-            F.array(*[F.lit(v) for v in vec]) for vec in o]))])
-        g = F.element_at(g_map, F.col("disaster_type"))
-        probes = pending.select("*", F.explode(F.element_at(off_map, F.size("qvec"))).alias("off")).select(
-            "disaster_type", "query_id", "qvec", F.zip_with("qcell", "off", lambda c, o: c + o).alias("cell"),
-        ).filter(F.forall("cell", lambda c: (c >= 0) & (c < g)))
-        hits = probes.join(cand, ["disaster_type", "cell"]).select(
-            "disaster_type", "query_id", "neighbour_id", _euclid(F.col("qvec"), F.col("cvec")).alias("distance"))
-        w = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-        ranked = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        # A query is settled when it has k neighbours within the probed margin m/g, or the probe
-        # already covers the whole grid of its type.
-        stat = ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("got"), F.max("distance").alias("r"),
-                                              F.first("disaster_type").alias("dt"))
-        margin = F.lit(float(m)) / F.element_at(g_map, F.col("dt"))
-        whole = F.lit(m) >= F.element_at(g_map, F.col("dt"))
-        settled_ids = stat.filter(whole | ((F.col("got") >= k) & (F.col("r") <= margin))).select("query_id")
-        work_root(spark)
-        settled_ids = settled_ids.checkpoint(eager=True)
-        results.append(ranked.join(settled_ids, "query_id", "left_semi").select(
-            "query_id", "neighbour_id", "distance", F.col("rank").cast("int").alias("rank")))
-        pending = pending.join(settled_ids, "query_id", "left_anti")
-        if m >= max_grid or pending.limit(1).count() == 0:
-            break
-        m += 1
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    points = lambda rows: rows.select(F.col("tweet_id").alias("id"), F.col("disaster_type").alias("group"), F.col("mixture").alias("point"))
+    return nearest_points(points(queries), points(candidates), k).withColumnRenamed("id", "neighbour_id")
