@@ -12,7 +12,8 @@ The join finds every such link that can join two groups:
    the most typical of them, which joins large groups of near copies through one pair per member.
 3. Prefix shingles that still occur in different groups give the remaining candidates. Members of a
    shingle's largest group are only compared with the others, never with each other. A pair is
-   verified once it shares as many prefix shingles as the smaller of its two ``m``.
+   verified once it shares as many prefix shingles as the smaller of its two ``m``, and if the numbers
+   of shingles in each range of hashes leave room for a link.
 4. Large families of texts that differ a little too much share common shingles with each other, too.
    Step 2 leaves the number of shingles that each node shares with its typical node, and those it
    does not share. Where the first are too few for a link, two nodes of one family can only link
@@ -24,6 +25,7 @@ cost time when they fill up, but lose no link.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -49,11 +51,13 @@ VERIFY_COST = 50
 # Sets with a similarity of 0.8 differ in about 6; what differs in more is left to the second round.
 MIN_HASHES = 3
 SKETCH_DIFFERENCE = 14
+# Ranges of hashes in which each set counts its shingles.
+RANGES = 128
 # Pairs that are verified against one copy of a text.
 PAIRS_PER_COPY = 500
 
 _SIGNATURE = ("doc_id long, text_hash long, n_shingles long, node long, min_hashes array<long>, sketch long, "
-              "matches int, typical double, prefix array<long>")
+              "matches int, typical double, ranges binary, prefix array<long>")
 
 
 def _needed(n: int, threshold: Fraction) -> int:
@@ -104,6 +108,19 @@ def sketch(found: np.ndarray) -> int:
     return int(np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64)[0])
 
 
+def range_counts(found: np.ndarray) -> bytes | None:
+    """Number of a sorted set's shingles in each range of hashes; None for sets too large for 16-bit counts."""
+    if len(found) >= 1 << 16:
+        return None
+    edges = np.arange(RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES)
+    return np.diff(np.searchsorted(found, edges), append=len(found)).astype(np.uint16).tobytes()
+
+
+def most_shared(a: bytes | None, b: bytes | None) -> int:
+    """Upper bound of what two sets share: in each range no more than the smaller count."""
+    return 1 << 31 if a is None or b is None else int(np.minimum(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)).sum(dtype=np.int64))
+
+
 def _signatures(docs: DataFrame, size: int, threshold: Fraction, counts: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     steps = mix(np.arange(1, MIN_HASHES + 1, dtype=np.uint64))
@@ -119,10 +136,10 @@ def _signatures(docs: DataFrame, size: int, threshold: Fraction, counts: np.ndar
                     least = [mix(found ^ s).min().view(np.int64) for s in steps]
                     node = np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)
                     typical = float(shared.value[found & np.uint64(COUNT_BUCKETS - 1)].mean())
-                    rows.append((len(found), node, least, sketch(found), matches, typical, prefix.view(np.int64)))
+                    rows.append((len(found), node, least, sketch(found), matches, typical, range_counts(found), prefix.view(np.int64)))
                 else:
-                    rows.append((0, None, None, None, None, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "min_hashes", "sketch", "matches", "typical", "prefix"], dtype=object)
+                    rows.append((0, *[None] * 7))
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "min_hashes", "sketch", "matches", "typical", "ranges", "prefix"], dtype=object)
             yield pd.concat([batch[["doc_id", "text_hash"]].reset_index(drop=True), out], axis=1)
 
     return docs.mapInPandas(sign, _SIGNATURE)
@@ -210,33 +227,59 @@ def _across_groups(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFra
     return rows.where("component != largest").select(*keys, *named("a")), rows.select(*keys, "largest", *named("b")), apart
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose counts per range leave room for a link. Most others never need their texts."""
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("ranges").alias(f"ranges_{name}"), F.col("n_shingles").alias(f"n_{name}"))
+
+    def room(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shared = np.array([most_shared(a, b) for a, b in zip(batch["ranges_a"], batch["ranges_b"], strict=True)], np.int64)
+            total = (batch["n_a"] + batch["n_b"]).to_numpy()
+            yield batch.loc[threshold.denominator * shared >= threshold.numerator * (total - shared), ["a", "b"]]
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(room, "a long, b long")
+
+
+def _by_key(postings: DataFrame) -> DataFrame:
+    """The distinct postings, stored in buckets of their keys: what follows groups and joins them by key without moving them again."""
+    spark, name = postings.sparkSession, f"ngram_postings_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (postings.repartition(buckets, "key").dropDuplicates(["key", "node"]).write.bucketBy(buckets, "key")
+     .option("path", new_output_dir(spark, "ngram-postings")).saveAsTable(name))
+    stored = spark.table(name)
+    # The files stay: only the name was needed, to write buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _candidates(signed: DataFrame, groups: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of nodes in different groups that share enough prefix shingles, or enough of what their family lacks."""
     spark = signed.sparkSession
-    # Copies of one set count as well here; their rows are the same and fall together below.
-    keys = signed.select(F.explode("prefix").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    signed = signed.where("node is not null")
+    known = signed.select("node", "prefix", "n_shingles", "matches").join(groups, "node", "left").join(families.drop("outside"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    # Only shingles of different groups can give new pairs.
+    keys = known.select("component", F.explode("prefix").alias("key")).groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     bit = F.pmod("key", F.lit(SHARED_BITS)) + 1
     maps = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     shared = np.zeros((SHARED_BITS >> 15, 4096), np.uint8)
     for part, bits in maps:
         shared[part - 1] = np.frombuffer(bits, np.uint8)
     sent = spark.sparkContext.broadcast(shared.ravel())
+    facts = ["node", "component", "n_shingles", "matches", "hub", "inside"]
 
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prefix, n = np.concatenate([np.zeros(0, np.int64), *batch["prefix"]]), batch["prefix"].map(len)
+            prefix, n = np.concatenate([np.zeros(0, np.int64), *batch["prefix"]]), batch["prefix"].map(len).to_numpy(np.int64)
             at = prefix & (SHARED_BITS - 1)
             kept = (sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
             place = np.arange(len(prefix)) - np.repeat(np.cumsum(n) - n, n) + 1
-            yield pd.DataFrame({"key": prefix[kept], "node": np.repeat(batch["node"].to_numpy(), n)[kept], "place": place[kept]})
-
-    rows = signed.where("node is not null").select("node", "prefix").mapInPandas(select, "key long, node long, place int").distinct()
-    rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rows = write_parquet(rows, new_output_dir(spark, "ngram-postings"))
-    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    facts = signed.where("node is not null").select("node", "n_shingles", "matches").distinct().join(families, "node", "left")
-    # Only shingles in different groups are left, and only their nodes need the facts for the comparison.
-    rows = write_parquet(rows.join(mixed, "key").join(facts.drop("outside"), "node"), new_output_dir(spark, "ngram-postings"))
+            row = np.repeat(np.arange(len(batch)), n)[kept]
+            yield batch[facts].iloc[row].reset_index(drop=True).astype({"hub": "Int64", "inside": "Int64"}).assign(key=prefix[kept], place=place[kept])
+
+    rows = known.mapInPandas(select, "node long, component long, n_shingles long, matches int, hub long, inside long, key long, place int")
+    rows = _by_key(rows)
     # A shingle that only one family has can't link the nodes that share too little with it.
     within = rows.groupBy("key").agg(F.min("n_shingles").alias("n_least"), (
         (F.count("hub") == F.count(F.lit(1))) & (F.min("hub") == F.max("hub"))).alias("one_family"))
@@ -252,7 +295,8 @@ def _candidates(signed: DataFrame, groups: DataFrame, families: DataFrame, thres
     pair = [F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")]
     found = a.join(b, "key").where(near).groupBy(*pair).agg(F.count(F.lit(1)).alias("n"), F.min(asked).alias("least"))
 
-    rest = facts.where("hub is not null").join(groups, "node", "left").select(
+    sizes = signed.select("node", "n_shingles").distinct()
+    rest = families.join(sizes, "node").join(groups, "node", "left").select(
         "node", "n_shingles", "inside", "hub", F.coalesce("component", "node").alias("component"), F.explode("outside").alias("key"))
     a, b, apart = _across_groups(rest, ["hub", "key"])
     family = a.join(b, ["hub", "key"]).where(apart & (inside < shared)).groupBy(*pair).agg(
@@ -277,12 +321,13 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: Fraction = Fractio
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     nodes = write_parquet(signed.where("node is not null").groupBy("node").agg(
         F.min(order).alias("first"), F.first("min_hashes").alias("min_hashes"), F.first("sketch").alias("sketch"),
-        F.first("typical").alias("typical")).select(
-        "node", F.struct("first.doc_id", "first.text_hash").alias("rep"), "min_hashes", "sketch", "typical"), f"{folder}/nodes")
+        F.first("typical").alias("typical"), F.first("n_shingles").alias("n_shingles"), F.first("ranges").alias("ranges")).select(
+        "node", F.struct("first.doc_id", "first.text_hash").alias("rep"), "min_hashes", "sketch", "typical", "n_shingles", "ranges"), f"{folder}/nodes")
 
     checked = _verified(_neighbours(nodes), nodes, docs, size, threshold, f"{folder}/near")
     links = checked.where("linked").select("a", "b")
     more = _candidates(signed, components(links), _families(checked), threshold)
+    more = _possible(write_parquet(more.distinct(), f"{folder}/candidates"), nodes, threshold)
     more = _verified(more, nodes, docs, size, threshold, f"{folder}/rest").where("linked").select("a", "b")
     groups = components(links.unionByName(more))
 
