@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "labelled_posts", "raw_posts", "authors", "post_labels", "doc_topics", "places", "lemmas",
-    "stop_words", "search_terms", "topic_keywords", "word_vectors",
+    "stop_words", "search_terms", "topic_keywords", "word_vectors", "search_responses",
 )
 
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+from textpulse.sources import responses
 from textpulse.sources.tables import read_corpus_files, read_delimited, read_typed_corpus, write_corpus_files, write_delimited
 
 
@@ -63,3 +64,23 @@ def test_a_single_file_names_its_type_and_split(spark):
             file.write("tweet_id\ttweet_text\tclass_label\n" + text)
     assert sorted(map(tuple, read_corpus_files(spark, folder).collect())) == [
         (7, 'two\nlines, "quoted"', "not_humanitarian", "flood", "dev"), (8, "plain", None, None, None)]
+
+
+def test_answers_of_any_layout_become_posts(spark):
+    # Made-up answers of a search API, whole and broken ones.
+    bodies = [
+        '{"meta": {"x": [1]}, "data": [{"text": "a\\n\\"b\\" \\u00e9\\\\", "id": 9223372036854775807, "author_id": "7", "new": {}}, {}], '
+        '"includes": {"users": [{"id": "6", "username": "six"}, {"username": "seven", "id": 7}]}}',
+        ' {"data":[{"id":"3","created_at":"2026-03-07T13:38:19.5+01:00","entities":{"hashtags":[{"tag":"A"},{"tag":"b"}],"mentions":null}}]}\n',
+        '{"data": [{"id": "4"}]} {}', '{"data": [{"id": "4"}]}, {"data": []}', '{"data": [{"id": "4"}', '[{"data": [{"id": "4"}]}]', '"data"', "", None,
+        "<html></html>", '{"meta": {"result_count": 0}}', '{"title": "Too Many Requests", "status": 429}', '{"Data": [{"id": "4"}], "meta": {}}', '{"data": {}}']
+    table = spark.createDataFrame([(i, "fire", None, b) for i, b in enumerate(bodies)], "response_id long, search_kind string, fetched_at timestamp, body string")
+    answers = responses.parse_bodies(table)
+    posts = {(r["response_id"], r["position"]): r for r in responses.response_posts(answers).collect()}
+    assert posts.keys() == {(0, 0), (0, 1), (1, 0)}
+    first, second, third = (posts[k] for k in sorted(posts))
+    assert (first["post_id"], first["author_id"], first["username"], first["text"]) == (9223372036854775807, 7, "seven", 'a\n"b" é\\')
+    assert (second["post_id"], second["text"], second["username"], second["hashtags"]) == (None, None, None, [])
+    assert (third["hashtags"], third["users"], str(third["created_at"])[-15:]) == (["A", "b"], [], "12:38:19.500000")
+    assert {r["response_id"] for r in responses.unreadable(answers).collect()} == set(range(2, 10))
+    assert {r["response_id"] for r in responses.without_posts(answers).collect()} == {11}
