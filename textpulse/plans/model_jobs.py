@@ -1,6 +1,6 @@
 """Classifier jobs: train, score, compare and explain text classifiers of the ten humanitarian classes.
 
-Training documents are the usable rows of a split, one per tweet_id (smallest text, smallest
+Training documents are the usable rows of a split, one per tweet_id (smallest text, then
 label). All classifiers share the frozen tf-idf feature stages of
 :func:`textpulse.operators.models.tfidf_stages`, fitted on the train split's vocabulary
 (10000 terms, at most 90 % document share). Fitted pipelines are saved below the shared work
@@ -44,7 +44,7 @@ ROWS_PER_FIT_PARTITION = 50_000
 
 
 # Bumped whenever the layout or fitting of a saved pipeline changes, so older saves are not reused.
-MODEL_FORMAT = 4
+MODEL_FORMAT = 5
 
 
 def _fs_path(spark: SparkSession, path: str):

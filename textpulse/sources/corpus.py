@@ -42,10 +42,9 @@ def labelled_documents(corpus: DataFrame) -> DataFrame:
 
 
 def split_documents(corpus: DataFrame, split: str) -> DataFrame:
-    """Usable documents of one split: (tweet_id, tweet_text = smallest text, class_label = smallest label)."""
+    """Usable documents of one split: (tweet_id, tweet_text, class_label) of the row with the smallest text, then label."""
     rows = usable_rows(corpus).filter(F.col("split") == split)
-    return rows.groupBy("tweet_id").agg(
-        F.min("tweet_text").alias("tweet_text"), F.min("class_label").alias("class_label"))
+    return rows.groupBy("tweet_id").agg(F.min(F.struct("tweet_text", "class_label")).alias("d")).select("tweet_id", "d.*")
 
 
 def clean_corpus(corpus: DataFrame) -> DataFrame:
