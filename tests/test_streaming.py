@@ -5,8 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from textpulse.plans import report_jobs
 from textpulse.sources.labels import current_labels as batch_current_labels
-from textpulse.streaming import intensity, labels
+from textpulse.streaming import episodes, intensity, labels
 
 LABEL_SCHEMA = "post_id bigint, class_label string, confidence double, labeller string, labelled_at timestamp"
 
@@ -66,3 +67,23 @@ def test_intensity_stream_counts_each_post_once(spark):
     got = sorted((str(r[0]), r[1], r[2]) for r in intensity.bucket_counts(spark, table).collect())
     assert got == [("2026-03-01 00:00:00", "fire", 1), ("2026-03-05 08:00:00", "flood", 1),
                    ("2026-03-05 16:00:00", "flood", 1)]
+
+
+def test_live_episodes_equal_the_batch_job_across_restarts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(episodes, "COPY_EVERY", 3)
+    raw, post_labels, places = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("raw_posts", "post_labels", "places"))
+    counts = F.col("disaster_kind").isin(*report_jobs.DISASTER_KINDS) & report_jobs.relevant()
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    times = raw.select(F.percentile(F.unix_micros("fetched_at"), F.array(F.lit(0.2), F.lit(0.6)))).first()[0]
+    at = F.unix_micros("fetched_at")
+    for part in (at <= times[0], (at > times[0]) & (at <= times[1]), at > times[1]):
+        raw.where(part).repartitionByRange(3, "fetched_at").write.mode("append").parquet(f"{run}/source")
+        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 2).parquet(f"{run}/source")
+        episodes.start(stream, f"{run}/tables", f"{run}/checkpoint", post_labels, places, counts).awaitTermination()
+    want = sorted(map(tuple, report_jobs.disaster_episodes(spark, sf0001).collect()))
+    assert sorted(map(tuple, episodes.current_episodes(spark, f"{run}/tables").collect())) == want and want
+    # A batch that runs again appends the same rows.
+    log = spark.read.parquet(f"{run}/tables/episodes")
+    log.where(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]).write.mode("append").parquet(f"{run}/tables/episodes")
+    assert sorted(map(tuple, episodes.current_episodes(spark, f"{run}/tables").collect())) == want
+    assert episodes.current_episodes(spark, f"{run}/none").count() == 0
