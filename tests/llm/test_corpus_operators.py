@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -142,6 +143,25 @@ def test_mix_meets_targets(docs, spark):
     assert mixing.mix_documents(empty(docs)).count() == 0
 
 
+def test_mix_meets_the_targets_of_small_sources(spark):
+    # Sources of 50 documents without ids, in which one document holds a third of the words.
+    rows = [(None, f"s{s:02}", " ".join(f"w{s}x{i}" for _ in range(20 + 7 * i if i else 5000)), "kept") for s in range(24) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size string")
+    taken, target = defaultdict(int), {}
+    for r in mixing.copies_per_document(docs).collect():
+        taken[r["source"]] += r["size"] * r["copies"]
+        target[r["source"]] = r["target"]
+    assert len(target) == 24 and all(abs(taken[s] / target[s] - 1) < 0.05 for s in target)
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {r["size"] for r in mixed.collect()} == {"kept"}
+
+
+def test_mix_takes_single_documents_by_chance():
+    cells = pd.DataFrame({"digits": [7], "slice": [500], "size": [100]})
+    taken = sum(mixing.balanced_cuts(f"site {k}", cells, 0.3)[7] > 500 for k in range(2000))
+    assert abs(taken / 2000 - 0.3) < 0.05
+
+
 def test_packed_ids_equal_the_tokenizer(docs, texts):
     model = packing.read_tokenizer(packing.TOKENIZER_FILE)
     rows = packing.pack_documents(docs, model).collect()
@@ -192,6 +212,15 @@ def test_fingerprints_weigh_lines_repeated_hundreds_of_times():
     assert all(abs(np.mean(e)) < 0.03 and np.std(e) < 0.09 for e in errors.values())
 
 
+def test_weighted_draws_have_the_distributions_they_promise():
+    drawn = np.random.default_rng(5).integers(0, 1 << 32, 200_000, dtype=np.uint32)
+    for weight in (1, 2, 7, 400):
+        level, rank = fingerprints.weighted_draws(drawn, np.array([weight]))
+        # The rank of a term is exponentially distributed with its weight as rate.
+        assert abs(np.mean(rank) * weight - 1) < 0.02 and abs(np.mean(rank * weight > 1) - np.exp(-1)) < 0.01
+        assert weight > 1 or not level.any()
+
+
 def test_each_document_meets_the_next_one(docs, texts):
     import hashlib
 

@@ -1,10 +1,11 @@
 """Fingerprints of documents by consistent weighted sampling.
 
-A text's terms are its word shingles, weighted by their counts. A term of weight w takes part with its
-levels 1 to w. At each position of the fingerprint, every level of every term draws a number from its
-own hash and the least one is picked. Two texts pick the same with a probability equal to their
+A text's terms are its word shingles, weighted by their counts. At each position of the fingerprint,
+every term has two gamma-distributed numbers r and c and a uniform number beta. They turn its weight w
+into a level t = floor(ln(w) / r + beta) and a rank c * exp(-r * (t - beta + 1)), and the term of the
+least rank is picked with its level. Two texts pick the same with a probability equal to their
 generalised Jaccard similarity (sum of the smaller weights over sum of the larger), so the share of
-positions that agree estimates it.
+positions that agree estimates it. The cost grows with the number of different terms, not with their weights.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from textpulse.llm.shingles import WordHashes, mix, shingles
 
 POSITIONS = 128
 SHINGLE_WORDS = 5
-# Levels that draw for all positions together, which bounds the memory for long texts.
+# Terms that draw for all positions together, which bounds the memory for long texts.
 BLOCK = 1 << 10
 # Buckets of ids per shuffle partition when documents are put beside the next one.
 BUCKETS_PER_PARTITION = 4
@@ -32,24 +33,50 @@ _SEEDS = mix(np.arange(1, 2 * POSITIONS + 1, dtype=np.uint64)).astype(np.uint32)
 _FLIPS, _FACTORS = _SEEDS[0], _SEEDS[1] | np.uint32(1)
 
 
-def levels(text: str | None, hashes: WordHashes, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """32-bit hashes of all levels of a text's terms."""
-    found, counts = np.unique(shingles(text, size, hashes), return_counts=True)
-    level = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return (mix(np.repeat(found, counts) + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(32)).astype(np.uint32)
+def weighted_draws(drawn: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level and rank of terms with these weights, from one 32-bit number per position and term.
+
+    A term of weight 1 has level 0 and an exponentially distributed rank. So that rank is drawn first,
+    and c, r and beta follow from it: given the rank, c exceeds it by an exponential number, and given
+    g = r * (1 - beta) = ln(c / rank), so does r exceed g. Both c and r are gamma-distributed that way.
+    """
+    more = mix(mix(drawn.astype(np.uint64) + np.uint64(1 << 32)))
+    rank = exponential(drawn)
+    c = rank + exponential(more >> np.uint64(32))
+    g = np.log(c / rank)
+    r = g + exponential(more & np.uint64(0xFFFFFFFF))
+    level = np.floor(np.log(weights) / r + 1 - g / r)
+    return level, rank * np.exp(-r * level)
+
+
+def exponential(drawn: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers in the order of the 32-bit numbers they come from."""
+    return -np.log1p(-(drawn + 0.5) / (1 << 32))
 
 
 def sample(text: str | None, hashes: WordHashes, size: int = SHINGLE_WORDS) -> np.ndarray:
     """What each position picks, as 16 bits; -1 everywhere for a text without words."""
-    found = levels(text, hashes, size)
+    found, counts = np.unique(shingles(text, size, hashes), return_counts=True)
     if not len(found):
         return np.full(POSITIONS, _EMPTY)
+    found = (mix(found) >> np.uint64(32)).astype(np.uint32)
+    once, often, weights = found[counts == 1], found[counts > 1], counts[counts > 1]
+    # Terms of weight 1 rank like the numbers they draw.
     least = np.full(POSITIONS, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(found), BLOCK):
-        drawn = found[start:start + BLOCK] ^ _FLIPS
+    for start in range(0, len(once), BLOCK):
+        drawn = once[start:start + BLOCK] ^ _FLIPS
         drawn *= _FACTORS
         np.minimum(least, drawn.min(1), out=least)
-    return (mix(least.astype(np.uint64)) >> np.uint64(48)).astype(np.int64)
+    picked, lowest, positions = least.astype(np.uint64), exponential(least), np.arange(POSITIONS)
+    for start in range(0, len(often), BLOCK):
+        drawn = often[start:start + BLOCK] ^ _FLIPS
+        drawn *= _FACTORS
+        level, rank = weighted_draws(drawn, weights[start:start + BLOCK])
+        best = positions, rank.argmin(1)
+        with_level = drawn[best].astype(np.uint64) + (level[best].astype(np.uint64) << np.uint64(32))
+        picked = np.where(rank[best] < lowest, with_level, picked)
+        lowest = np.minimum(lowest, rank[best])
+    return (mix(mix(picked)) >> np.uint64(48)).astype(np.int64)
 
 
 def as_text(picked: np.ndarray) -> str:
