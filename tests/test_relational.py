@@ -155,3 +155,19 @@ def test_posts_per_term_equal_brute_force_for_terms_of_several_words(spark):
                                   spark.createDataFrame(terms, "search_kind string, term string"),
                                   spark.createDataFrame(anchors, "search_kind string, anchor string, lang string"))
     assert _rows(found, "search_kind", "term", "n_posts") == want
+
+
+def test_networks_follow_long_chains_of_places(spark):
+    from textpulse.operators import graph
+
+    # Place k is mentioned with the next one k times, so each one's partner is the next.
+    chain = [("fire", [f"p{k:02}", f"p{k + 1:02}", f"p{k:02}"]) for k in range(1, 13) for _ in range(k)]
+    posts = [*chain, ("fire", ["alone"]), ("fire", []), ("flood", ["p01", "p09"]), ("fire", ["b", "a", "c"])]
+    found = {(r["disaster_kind"], r["location"]): tuple(r)[2:] for r in graph.partner_networks(
+        graph.place_partners(spark.createDataFrame(posts, "disaster_kind string, locations array<string>"))).collect()}
+    assert {found["fire", f"p{k:02}"][3] for k in range(1, 14)} == {"p12"}
+    assert found["fire", "p05"] == (9, "p06", 5, "p12") and found["fire", "alone"] == (1, None, 0, "alone")
+    assert found["flood", "p09"] == (1, "p01", 1, "p01")
+    assert [found["fire", x] for x in "abc"] == [(1, "b", 1, "a"), (1, "a", 1, "a"), (1, "a", 1, "a")]
+    empty = spark.createDataFrame([], "disaster_kind string, locations array<string>")
+    assert graph.partner_networks(graph.place_partners(empty)).count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.operators.topk import top_k_per_group
+from textpulse.sources.tables import new_output_dir, write_parquet
 
 
 def location_pairs(posts: DataFrame, listed: list[str]) -> DataFrame:
@@ -70,3 +71,42 @@ def posts_for_pair(posts: DataFrame, top_pairs: DataFrame, n: int = 5) -> DataFr
 def class_subgraph(edges: DataFrame, class_label: str) -> DataFrame:
     """The edges of one class (empty when the class has none): (location_x, location_y, n_pairs)."""
     return edges.filter(F.col("class_label") == F.lit(class_label)).select("location_x", "location_y", "n_pairs")
+
+
+def place_partners(posts: DataFrame) -> DataFrame:
+    """(disaster_kind, location, n_posts, partner, n_together): each place with the one most mentioned beside it.
+
+    A post counts once per place. Pairs form inside each post, between its distinct places.
+    """
+    places = posts.select("disaster_kind", F.array_distinct("locations").alias("places"))
+    counts = places.select("disaster_kind", F.explode("places").alias("location")).groupBy("disaster_kind", "location").agg(
+        F.count(F.lit(1)).alias("n_posts"))
+    both = places.where(F.size("places") > 1).select("disaster_kind", "places", F.explode("places").alias("location")).select(
+        "disaster_kind", "location", F.explode("places").alias("partner")).where("location != partner")
+    best = both.groupBy("disaster_kind", "location", "partner").agg(F.count(F.lit(1)).alias("n")).groupBy("disaster_kind", "location").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "partner")).alias("best"))
+    return counts.join(best, ["disaster_kind", "location"], "left").select(
+        "disaster_kind", "location", "n_posts", F.col("best.partner").alias("partner"), F.coalesce(-F.col("best.n"), F.lit(0)).alias("n_together"))
+
+
+def partner_networks(partners: DataFrame) -> DataFrame:
+    """Add ``main_location``: the most mentioned place among all that partner links connect.
+
+    Following partners, the counts of common posts never fall, and ties go by name. So every path ends
+    in two places that are each other's partner, and the smaller name of these stands for the network.
+    Each step doubles the stretch that a place has followed.
+    """
+    spark, keys = partners.sparkSession, ["disaster_kind", "location"]
+    partners = write_parquet(partners, new_output_dir(spark, "place-partners"))
+    back = partners.select("disaster_kind", F.col("location").alias("partner"), F.col("partner").alias("back"))
+    ends = F.col("partner").isNull() | ((F.col("back") == F.col("location")) & (F.col("location") < F.col("partner")))
+    paths = partners.join(back, ["disaster_kind", "partner"], "left").select(*keys, F.when(ends, F.col("location")).otherwise(F.col("partner")).alias("to"))
+    moved = True
+    while moved:
+        further = paths.select("disaster_kind", F.col("location").alias("to"), F.col("to").alias("next"))
+        paths = write_parquet(paths.join(further, ["disaster_kind", "to"]).select(*keys, F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")),
+                              new_output_dir(spark, "place-paths"))
+        moved = not paths.where("moved").isEmpty()
+    named = partners.join(paths.drop("moved"), keys)
+    main = named.groupBy("disaster_kind", "to").agg(F.min(F.struct((-F.col("n_posts")).alias("n"), "location"))["location"].alias("main_location"))
+    return named.join(main, ["disaster_kind", "to"]).select(*partners.columns, "main_location")

@@ -6,11 +6,12 @@ one document per tweet_id (the smallest text when an id has several rows).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions import text as tx
 from textpulse.operators import features as ft
+from textpulse.operators.coherence import cv_coherence as coherence_of
 from textpulse.operators.ranking import global_rank
 from textpulse.sources import corpus
 from textpulse.sources.tables import new_output_dir, read_table, write_parquet
@@ -54,24 +55,29 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
         "tweet_id", tx.remove_words(tx.word_tokens("tweet_text"), stop).alias("tokens"))
 
 
-def content_lemmas(tokens: Column, lemmas: DataFrame) -> Column:
-    """Tokens mapped to lemmas through the lemma table; words of the table that carry no content are dropped."""
-    rows = lemmas.select("token", "lemma", "pos").collect()
-    content = {"NOUN", "ADJ", "VERB", "ADV"}
-    table = F.create_map(*[x for r in rows for x in (F.lit(r["token"]), F.struct(F.lit(r["lemma"]).alias("l"),
-                                                                              F.lit(r["pos"] in content).alias("k")))])
+def content_lemmas(docs: DataFrame, tokens: str, lemmas: DataFrame) -> DataFrame:
+    """Map the words of column ``tokens`` to their lemmas; words of the lemma table that carry no content are dropped.
 
-    def lookup(t):
-        hit = F.coalesce(F.element_at(table, t), F.element_at(table, F.lower(t)))
-        return F.when(hit.isNull(), F.struct(F.lower(t).alias("l"), F.lit(True).alias("k"))).otherwise(hit)
-    return F.transform(F.filter(F.transform(tokens, lookup), lambda m: m["k"]), lambda m: m["l"])
+    A word is looked up as written, else in lower case; a word in neither form stays, in lower case.
+    The other columns of ``docs`` must tell its rows apart.
+    """
+    others = [c for c in docs.columns if c != tokens]
+    entry = F.struct(F.when(F.col("pos").isin("NOUN", "ADJ", "VERB", "ADV"), F.col("lemma")).alias("lemma"))
+    written = lemmas.select(F.col("token").alias("word"), entry.alias("as_written"))
+    lowered = lemmas.select(F.col("token").alias("lower_word"), entry.alias("in_lower_case"))
+    words = docs.select(*others, F.posexplode_outer(tokens).alias("at", "word")).withColumn("lower_word", F.lower("word"))
+    lemma = F.coalesce("as_written", "in_lower_case", F.struct(F.col("lower_word").alias("lemma")))["lemma"]
+    found = words.join(written, "word", "left").join(lowered, "lower_word", "left").withColumn("found", lemma)
+    kept = F.collect_list(F.when(F.col("found").isNotNull(), F.struct("at", "found")))
+    return found.groupBy(*others).agg(F.transform(F.array_sort(kept), lambda x: x["found"]).alias(tokens))
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lemmas of the content words of each text."""
-    lemmas = read_table(spark, data_dir, "lemmas")
-    return _rows_with_text(spark, data_dir).select(
-        "tweet_id", content_lemmas(tx.lemma_tokens("tweet_text"), lemmas).alias("lemmas"))
+    rows = _rows_with_text(spark, data_dir).select("tweet_id", tx.lemma_tokens("tweet_text").alias("lemmas"))
+    # Repeated rows stay apart by a number, which is stored so that it can't change.
+    rows = write_parquet(rows.withColumn("row", F.monotonically_increasing_id()), new_output_dir(spark, "lemma-words"))
+    return content_lemmas(rows, "lemmas", read_table(spark, data_dir, "lemmas")).select("tweet_id", "lemmas")
 
 
 # Words of links and markup that say nothing about a topic.
@@ -241,12 +247,21 @@ def term_relevance(spark: SparkSession, data_dir: str, lam: float = 0.6) -> Data
                       (F.lit(lam) * logprob + F.lit(1 - lam) * loglift).alias("relevance"))
 
 
-def umass_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UMass coherence of each stored keyword list over its disaster type's documents."""
+def _type_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(disaster_type, tweet_id, tokens): the cleaned words of each type's documents, the smallest text per id."""
     per_type = _corpus(spark, data_dir).filter(F.col("tweet_text").isNotNull()).groupBy(
         "disaster_type", "tweet_id").agg(F.min("tweet_text").alias("tweet_text"))
-    toks = per_type.select("disaster_type", "tweet_id", tx.clean_post_tokens("tweet_text").alias("tokens"))
-    return ft.umass_coherence(toks, read_table(spark, data_dir, "topic_keywords"), 150)
+    return per_type.select("disaster_type", "tweet_id", tx.clean_post_tokens("tweet_text").alias("tokens"))
+
+
+def umass_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UMass coherence of each stored keyword list over its disaster type's documents."""
+    return ft.umass_coherence(_type_documents(spark, data_dir), read_table(spark, data_dir, "topic_keywords"), 150)
+
+
+def cv_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """C_v coherence of each stored keyword list over sliding windows of its disaster type's documents."""
+    return coherence_of(_type_documents(spark, data_dir), read_table(spark, data_dir, "topic_keywords"))
 
 
 def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,6 +479,34 @@ t AS (SELECT DISTINCT disaster_type, topic FROM kw),
 o AS (SELECT t.disaster_type, t.topic, s.coherence FROM t LEFT JOIN s USING (disaster_type, topic))
 SELECT disaster_type, topic, coherence, avg(coherence) OVER (PARTITION BY disaster_type) AS mean_coherence FROM o"""
 
+CV_COHERENCE_SQL = r"""
+WITH docs AS (SELECT disaster_type, tweet_id, min(tweet_text) AS t FROM labelled_posts
+              WHERE tweet_text IS NOT NULL GROUP BY ALL),
+c1 AS (SELECT disaster_type, tweet_id,
+              regexp_replace(regexp_replace(regexp_replace(regexp_replace(t, '@\S*', '', 'g'),
+              'http\S*', '', 'g'), '[^a-zA-Z]', ' ', 'g'), '([a-z])([A-Z])', '\1 \2', 'g') AS c FROM docs),
+d AS (SELECT disaster_type, tweet_id, [lower(w) FOR w IN regexp_split_to_array(c, '\s+') IF length(w) > 3] AS words FROM c1),
+win AS (SELECT disaster_type, tweet_id, s, list_slice(words, s, s + 109) AS held
+        FROM (SELECT *, unnest(range(1, greatest(len(words) - 109, 1) + 1)) AS s FROM d WHERE len(words) > 0)),
+total AS (SELECT disaster_type, count(*) AS n FROM win GROUP BY ALL),
+kw AS (SELECT DISTINCT disaster_type, topic, lower(term) AS w FROM topic_keywords),
+hit AS (SELECT DISTINCT x.disaster_type, tweet_id, s, x.w
+        FROM (SELECT disaster_type, tweet_id, s, unnest(held) AS w FROM win) x
+        JOIN kw ON kw.disaster_type = x.disaster_type AND kw.w = x.w),
+both_in AS (SELECT a.disaster_type, a.w, b.w AS v, count(*) / any_value(total.n) AS p
+            FROM hit a JOIN hit b ON a.disaster_type = b.disaster_type AND a.tweet_id = b.tweet_id AND a.s = b.s
+            JOIN total ON total.disaster_type = a.disaster_type GROUP BY a.disaster_type, a.w, b.w),
+used AS (SELECT kw.*, p FROM kw JOIN both_in b ON b.disaster_type = kw.disaster_type AND b.w = kw.w AND b.v = kw.w),
+sc AS (SELECT a.disaster_type, a.topic, a.w, b.w AS v, coalesce(x.p, 0) AS p,
+              CASE WHEN x.p = 1 THEN 1 ELSE ln((coalesce(x.p, 0) + 1e-12) / (a.p * b.p)) / -ln(coalesce(x.p, 0) + 1e-12) END AS s
+       FROM used a JOIN used b ON a.disaster_type = b.disaster_type AND a.topic = b.topic
+       LEFT JOIN both_in x ON x.disaster_type = a.disaster_type AND x.w = a.w AND x.v = b.w),
+tv AS (SELECT disaster_type, topic, v, sum(s) AS t FROM sc GROUP BY ALL),
+co AS (SELECT disaster_type, topic, w, sum(s * t) / sqrt(sum(s * s) * sum(t * t)) AS c
+       FROM sc JOIN tv USING (disaster_type, topic, v) GROUP BY ALL)
+SELECT k.disaster_type, k.topic, count(c) AS n_keywords, avg(c) AS coherence
+FROM (SELECT DISTINCT disaster_type, topic FROM kw) k LEFT JOIN co USING (disaster_type, topic) GROUP BY ALL"""
+
 LENGTH_HISTOGRAM_SQL = """
 WITH v AS (SELECT length(tweet_text) AS v FROM labelled_posts WHERE tweet_text IS NOT NULL),
 b AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
