@@ -22,8 +22,8 @@ from textpulse.llm.labelled import fold_of, id_remainder, training_sample
 from textpulse.llm.quality import character_shares
 from textpulse.sources.tables import new_output_dir, write_parquet
 
+# Labelled documents to learn from. They bound the lexicon too, which keeps every term that qualifies.
 SAMPLE_ROWS = 20_000
-LEXICON_TERMS = 5_000
 TOXIC = 0.5
 # A term needs this many toxic documents; its share is drawn to the average by so many documents.
 LEAST_TOXIC, SMOOTHING = 3, 4
@@ -131,7 +131,7 @@ def _lexicons(sample: DataFrame) -> list[dict[str, float]]:
     toxic = F.col("n01") + F.col("n11")
     rows = (sample.select("half", "label", "text").mapInPandas(split, "term string, half int, label int").groupBy("term")
             .agg(count(0, 0), count(0, 1), count(1, 0), count(1, 1)).where((toxic >= LEAST_TOXIC) & (toxic > F.col("n00") + F.col("n10")))
-            .orderBy(F.desc(toxic / (toxic + F.col("n00") + F.col("n10") + SMOOTHING) * F.log1p(toxic)), "term").limit(LEXICON_TERMS).toPandas())
+            .toPandas())
 
     def share(halves: tuple[int, ...]) -> dict[str, float]:
         average = sum(totals.get((h, 1), 0) for h in halves) / max(sum(totals.get((h, y), 0) for h in halves for y in (0, 1)), 1)
