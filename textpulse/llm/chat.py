@@ -30,6 +30,10 @@ LONG_LINE = 300
 # A name before a colon, or a decorated name such as "### Response" or "<|user|>" with or without one.
 _MARKER = re.compile(r"\s*(?:([^\W\d_]+)\s*:|(#{2,}|\*\*|\[|<\|?)\s*([^\W\d_]+)\s*(?:\*\*|\]|\|?>)?\s*:?(?=\s|$)) ?")
 
+# Marks of the canonical format, and the same inside a message, where a backslash sets them apart.
+_MARK = re.compile(r"<(\\*\|(?:system|user|assistant|end)\|>)")
+_TURN = re.compile(r"<\|(system|user|assistant)\|>\n(.*?)\n<\|end\|>\n", re.DOTALL)
+
 # Chance of each marker kind (its own role, another role, an unknown name, none) on first and on later lines.
 _FIRST, _LATER = np.log([0.80, 0.005, 0.095, 0.10]), np.log([0.002, 0.002, 0.016, 0.98])
 # Chance of a long line and of a question mark by role.
@@ -110,9 +114,18 @@ def parse_transcript(text: str | None) -> list[tuple[str, str]]:
     return [(role, "\n".join(found)) for role, found in turns]
 
 
+def _set_apart(mark: re.Match) -> str:
+    return "<\\" + mark[1]
+
+
 def render(turns: list[tuple[str, str]]) -> str:
-    """Turns in one canonical format."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """Turns in one canonical format. Marks of the format inside a message get a backslash: <\\|end|>."""
+    return "".join(f"<|{role}|>\n{_MARK.sub(_set_apart, text)}\n<|end|>\n" for role, text in turns)
+
+
+def read_rendered(chat: str) -> list[tuple[str, str]]:
+    """The turns that ``render`` wrote."""
+    return [(role, re.sub(r"<\\(\\*\|(?:system|user|assistant|end)\|>)", r"<\1", text)) for role, text in _TURN.findall(chat)]
 
 
 def format_transcripts(transcripts: DataFrame) -> DataFrame:
@@ -125,5 +138,5 @@ def format_transcripts(transcripts: DataFrame) -> DataFrame:
         turns = [parse_transcript(t) for t in texts]
         return pd.DataFrame({"roles": [[role for role, _ in t] for t in turns], "chat": [render(t) for t in turns]})
 
-    return transcripts.withColumn("_parsed", parse("text")).withColumns(
-        {"roles": F.col("_parsed.roles"), "chat": F.col("_parsed.chat")}).drop("_parsed")
+    kept = [F.col("row")[c].alias(c) for c in transcripts.columns if c not in ("roles", "chat")]
+    return transcripts.select(F.struct("*").alias("row"), parse("text").alias("parsed")).select(*kept, "parsed.roles", "parsed.chat")
