@@ -39,6 +39,15 @@ def test_joint_fit_predicts_as_separate_fits(spark):
         assert sum(found[group, r["id"]] == r["predicted_label"] for r in alone) >= len(alone) - 2
 
 
+def test_groups_are_fitted_one_after_another(spark, monkeypatch):
+    fitted, regression = [], md.logistic_regression
+    monkeypatch.setattr(md, "logistic_regression", lambda n: fitted.append(n) or regression(n))
+    rows = [(g, k, [w]) for g, n in (("a", 5), ("b", 8)) for k, w in (("fire", "smoke"), ("flood", "water")) for _ in range(n)]
+    train = spark.createDataFrame(rows, "group string, kind string, terms array<string>")
+    found = fit_and_predict(train, train.distinct(), "kind", 3, ["group", "kind"]).collect()
+    assert fitted == [10, 16] and len(found) == 4 and all(r["kind"] == r["predicted_label"] for r in found)
+
+
 def test_type_classifiers_of_large_classes_beat_constants(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = type_jobs.type_classifier_per_class(spark, folder).collect()
