@@ -6,6 +6,7 @@ import random
 import numpy as np
 
 from textpulse.operators import topic_browser
+from textpulse.operators import topic_models as tm
 from textpulse.plans import topic_model_jobs
 from textpulse.sources import corpus
 
@@ -42,3 +43,13 @@ def test_documents_take_text_and_label_from_one_row(spark):
     rows = [(1, "b", "aid", "train"), (1, "a", "warning", "train"), (1, "a", "zeal", "train"), (2, "x", None, "train"), (2, "y", "aid", "train"), (3, "x", "aid", "test")]
     docs = corpus.split_documents(spark.createDataFrame(rows, "tweet_id long, tweet_text string, class_label string, split string"), "train")
     assert sorted(map(tuple, docs.collect())) == [(1, "a", "warning"), (2, "y", "aid")]
+
+
+def test_likelihood_is_the_bound_of_the_model(spark):
+    words = [f"w{i:02}" for i in range(30)]
+    docs = spark.createDataFrame([([words[(i * j) % 30] for j in range(i % 9)],) for i in range(200)], "tokens array<string>")
+    model = tm.fit_lda(docs, words, 3)
+    counted = model.stages[0].transform(docs)
+    found, tokens = tm.log_likelihood(tm.lda_of(model), counted)
+    assert tokens == sum(i % 9 for i in range(200))
+    assert abs(found / tm.lda_of(model).logLikelihood(counted) - 1) < 1e-4
