@@ -138,3 +138,9 @@ def test_explanations_weigh_each_distinct_word_once(spark, sf0001):
     assert weights.where("isnan(weight) or weight is null").isEmpty()
     predicted = model_jobs.train_text_classifier(spark, sf0001).select("tweet_id", "predicted_label")
     assert weights.join(predicted, ["tweet_id", "predicted_label"], "left_anti").isEmpty()
+
+
+def test_fits_read_few_partitions(spark):
+    rows, cores = spark.range(640).repartition(64), spark.sparkContext.defaultParallelism
+    assert md.packed(rows, 640).rdd.getNumPartitions() == min(cores, md.FEW_PARTS)
+    assert md.packed(rows, 10**9).rdd.getNumPartitions() == min(cores, 64)
