@@ -53,3 +53,12 @@ def test_likelihood_is_the_bound_of_the_model(spark):
     found, tokens = tm.log_likelihood(tm.lda_of(model), counted)
     assert tokens == sum(i % 9 for i in range(200))
     assert abs(found / tm.lda_of(model).logLikelihood(counted) - 1) < 1e-4
+
+
+def test_grid_counts_the_terms_once(spark, sf0001, monkeypatch):
+    made, stage = [], tm.dictionary_stage
+    monkeypatch.setattr(tm, "dictionary_stage", lambda terms: made.append(len(terms)) or stage(terms))
+    monkeypatch.setattr(topic_model_jobs, "GRID_K", range(2, 4))
+    rows = topic_model_jobs.topic_grid(spark, sf0001).collect()
+    assert len(made) == 1
+    assert {r["n_topics"] for r in rows} == {2, 3} and sum(r["best"] for r in rows) == len(rows) / 2
