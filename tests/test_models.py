@@ -144,3 +144,9 @@ def test_fits_read_few_partitions(spark):
     rows, cores = spark.range(640).repartition(64), spark.sparkContext.defaultParallelism
     assert md.packed(rows, 640).rdd.getNumPartitions() == min(cores, md.FEW_PARTS)
     assert md.packed(rows, 10**9).rdd.getNumPartitions() == min(cores, 64)
+
+
+def test_word_vectors_of_large_corpora_train_side_by_side():
+    assert model_jobs.vector_partitions(0, 12) == model_jobs.vector_partitions(7_000, 12) == 1
+    assert model_jobs.vector_partitions(70_000, 12) == 7
+    assert model_jobs.vector_partitions(10**9, 12) == 12
