@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from textpulse.operators import enrich
 from textpulse.plans import report_jobs
 from textpulse.sources.labels import current_labels as batch_current_labels
 from textpulse.streaming import episodes, intensity, labels
@@ -87,3 +88,16 @@ def test_live_episodes_equal_the_batch_job_across_restarts(spark, sf0001, monkey
     log.where(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]).write.mode("append").parquet(f"{run}/tables/episodes")
     assert sorted(map(tuple, episodes.current_episodes(spark, f"{run}/tables").collect())) == want
     assert episodes.current_episodes(spark, f"{run}/none").count() == 0
+
+
+def test_live_episodes_find_the_current_labels_once_a_start(spark, sf0001, monkeypatch):
+    found = []
+    for module in (enrich, episodes):
+        monkeypatch.setattr(module, "current_labels", lambda rows: found.append(rows) or batch_current_labels(rows), raising=False)
+    raw, post_labels, places = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("raw_posts", "post_labels", "places"))
+    run = tempfile.mkdtemp(prefix="stream-test-")
+    raw.repartitionByRange(2, "fetched_at").write.parquet(f"{run}/source")
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/source")
+    episodes.start(stream, f"{run}/tables", f"{run}/checkpoint", post_labels, places, report_jobs.relevant()).awaitTermination()
+    assert spark.read.parquet(f"{run}/tables/latest").select("batch_id").distinct().count() == 2
+    assert len(found) == 1
