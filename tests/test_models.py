@@ -150,3 +150,9 @@ def test_word_vectors_of_large_corpora_train_side_by_side():
     assert model_jobs.vector_partitions(0, 12) == model_jobs.vector_partitions(7_000, 12) == 1
     assert model_jobs.vector_partitions(70_000, 12) == 7
     assert model_jobs.vector_partitions(10**9, 12) == 12
+
+
+def test_fewer_margin_classifiers_fit_side_by_side_on_many_rows(spark):
+    assert md.linear_svm(10_000).getParallelism() == len(md.CLASSES)
+    assert md.linear_svm(500_000).getParallelism() == 4
+    assert md.linear_svm(10**9).getParallelism() == 2
