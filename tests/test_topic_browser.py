@@ -7,7 +7,7 @@ import numpy as np
 
 from textpulse.operators import topic_browser
 from textpulse.operators import topic_models as tm
-from textpulse.plans import topic_model_jobs
+from textpulse.plans import model_jobs, topic_model_jobs
 from textpulse.sources import corpus
 
 
@@ -62,3 +62,11 @@ def test_grid_counts_the_terms_once(spark, sf0001, monkeypatch):
     rows = topic_model_jobs.topic_grid(spark, sf0001).collect()
     assert len(made) == 1
     assert {r["n_topics"] for r in rows} == {2, 3} and sum(r["best"] for r in rows) == len(rows) / 2
+
+
+def test_models_of_all_types_count_with_one_dictionary(spark, sf0001, monkeypatch):
+    made, stage = [], tm.dictionary_stage
+    monkeypatch.setattr(tm, "dictionary_stage", lambda terms: made.append(len(terms)) or stage(terms))
+    monkeypatch.setattr(model_jobs, "saved_or_fit", lambda spark, name, data_dir, fit, tables: fit())
+    assert topic_model_jobs.topic_browser(spark, sf0001).select("disaster_type").distinct().count() == 4
+    assert len(made) == 1
