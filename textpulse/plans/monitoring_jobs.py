@@ -29,7 +29,8 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = model_jobs.text_classifier(spark, data_dir, "logistic_regression")
     canon = canonical_posts(read_table(spark, data_dir, "raw_posts"),
                             ["author_id", "created_at", "text", "geo_tags", "search_kind"])
-    canon = canon.filter(F.col("text").isNotNull() & F.col("created_at").isNotNull())
+    # Every post has an id. Said here, the lookup of places reads the posts that are already shuffled instead of shuffling them again.
+    canon = canon.filter(F.col("post_id").isNotNull() & F.col("text").isNotNull() & F.col("created_at").isNotNull())
     keep = ["post_id", "author_id", "created_at", "text", "geo_tags", "search_kind"]
     scored = md.predictions(model, md.with_classifier_terms(canon, "text", keep), keep)
     posts = scored.select(*[c for c in keep if c != "search_kind"], F.col("search_kind").alias("disaster_kind"),
